@@ -22,4 +22,4 @@ def release_year(c: str | Column) -> Column:
         .when(d.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.concat(d, F.lit("-01")))
         .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), d)
     )
-    return F.year(F.try_to_date(full, F.lit("yyyy-MM-dd")))
+    return F.year(F.try_to_date(full, "yyyy-MM-dd"))
