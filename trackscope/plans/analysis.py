@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import artists, profile, sampling
-from trackscope.plans.tables import catalog, clean
+from trackscope.plans.tables import catalog, clean, clean_shared
 
 
 def period_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers per period and feature."""
-    return profile.box_stats(clean(spark, base_dir))
+    return profile.box_stats(clean_shared(spark, base_dir))
 
 
 def density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column profile of the recent slice (2021-2025) of the clean table."""
-    return profile.column_profile(profile.recent_slice(clean(spark, base_dir)))
+    return profile.column_profile(profile.recent_slice(clean_shared(spark, base_dir)))
 
 
 def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most frequent values per non-constant column of the recent slice."""
-    return profile.top_values(profile.recent_slice(clean(spark, base_dir)))
+    return profile.top_values(profile.recent_slice(clean_shared(spark, base_dir)))
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import cleaning
+from trackscope.session import checkpoint_dir
 from trackscope.sources.tables import read_table
 
 
@@ -24,3 +25,14 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 def history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The historical export for 1980-2020 in the canonical layout."""
     return cleaning.prepare_history(catalog(spark, base_dir))
+
+
+def clean_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean table written once to the shared checkpoint folder.
+
+    For jobs that read the clean table in several branches: cleaning (a full
+    scan, a dedup shuffle and two median rounds) runs once instead of once
+    per branch, and the lineage is cut so a lost executor does not replay it.
+    """
+    checkpoint_dir(spark)
+    return clean(spark, base_dir).checkpoint(eager=True)
