@@ -27,6 +27,9 @@ _ON_RAW = (
     "dedup_candidates_last",
     "filter_release_year",
     "fix_popularity",
+    "top_n_per_year",
+    "join_artist_names",
+    "to_list_literal",
 )
 
 
