@@ -93,3 +93,16 @@ def test_enrich_fallback_time_signature(spark):
     out = {r.id: r for r in ops.enrich_features(tracks, ops.id_from_href(fb), "fallback").collect()}
     assert out["x"].matched and out["x"].time_signature == 4
     assert not out["y"].matched and out["y"].time_signature is None
+
+
+def test_full_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Many candidates share popularity 0 (a hot value) and null popularity ranks as 0.
+    rows = [(2021 + i % 2, f"id{i}", i, [None, 0, 5, 5, 7][i % 5]) for i in range(400)]
+    cands = spark.createDataFrame(rows, "search_year int, id string, first_seq bigint, popularity bigint").repartition(7)
+    got = {(r.search_year, r.id): r.rank for r in ops.rank_by_popularity(cands).collect()}
+    w = Window.partitionBy("search_year").orderBy(F.desc(F.coalesce("popularity", F.lit(0))), "first_seq")
+    want = {(r.search_year, r.id): r.r for r in cands.withColumn("r", F.row_number().over(w)).collect()}
+    assert got == want

@@ -17,6 +17,7 @@ from trackscope.config import AUDIO_COLUMNS, FEATURES
 from trackscope.functions.dates import year_from_prefix
 from trackscope.functions.text import id_from_href as href_id
 from trackscope.functions.text import join_names, to_list_literal
+from trackscope.operators.ranks import average_ranks
 
 CANDIDATE_VALUES = ("name", "popularity", "duration_ms")
 RECORD_COLUMNS = ("name", "popularity", "duration_ms", "explicit", "artists", "album")
@@ -127,13 +128,27 @@ def rank_by_popularity(candidates: DataFrame, limit: int | None = None) -> DataF
     """Rank per search year by popularity descending (null as 0), ties by first_seq.
 
     With a ``limit`` the rank filter is planned as a window group limit, so
-    only each partition's top rows of a year are shuffled.
+    only each partition's top rows of a year are shuffled. Without one, the
+    rank is the number of candidates with higher popularity in the year (a
+    small table per year and popularity value) plus the position by arrival
+    within the same popularity, from bucketed prefix sums; a year never sits
+    whole in one task.
     """
-    order = Window.partitionBy("search_year").orderBy(
-        F.desc(F.coalesce(F.col("popularity"), F.lit(0))), F.asc("first_seq")
+    pop = F.coalesce(F.col("popularity"), F.lit(0))
+    if limit:
+        order = Window.partitionBy("search_year").orderBy(F.desc(pop), F.asc("first_seq"))
+        ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
+        return ranked.where(F.col("rank") <= limit)
+    keyed = candidates.withColumn("_pop", pop)
+    counts = keyed.groupBy("search_year", "_pop", "first_seq").agg(F.count(F.lit(1)).alias("cnt"))
+    within = average_ranks(counts, ["search_year", "_pop"], "first_seq").select(
+        "search_year", "_pop", "first_seq", F.col("rank").alias("_within")
     )
-    ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= limit) if limit else ranked
+    per_value = counts.groupBy("search_year", "_pop").agg(F.sum("cnt").alias("_n"))
+    higher = Window.partitionBy("search_year").orderBy(F.desc("_pop")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_value.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0))).drop("_n")
+    ranked = keyed.join(within, ["search_year", "_pop", "first_seq"]).join(offsets, ["search_year", "_pop"])
+    return ranked.withColumn("rank", (F.col("_above") + F.col("_within")).cast("int")).drop("_pop", "_within", "_above")
 
 
 def top_n_per_year(payloads: DataFrame, n: int = 50, values: Sequence[str] = CANDIDATE_VALUES) -> DataFrame:
