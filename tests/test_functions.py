@@ -64,3 +64,11 @@ def test_id_from_href(spark):
     values = ["https://x/track/ abc ?q=1", "https://x/track/def", "https://x/album/zzz", None, "https://x/track/?q", "a/track/b/track/c"]
     got = [r[0] for r in one_col(spark, values).orderBy("i").select(id_from_href(F.col("v"))).collect()]
     assert got == ["abc", "def", None, None, None, "b/track/c"]
+
+
+def test_render_value_matches_python_repr(spark):
+    from trackscope.operators.profile import render_value
+
+    values = [0.0001, 0.000123, 1e-05, 1.5e-07, 0.5, 123.0, 1e7, 12345678.9, 1.23e16, -0.00042, 2e22, 0.001, 3600000.0, -5.0]
+    got = [r[0] for r in one_col(spark, values, "double").orderBy("i").select(render_value(F.col("v"), "double")).collect()]
+    assert got == [repr(v) for v in values]

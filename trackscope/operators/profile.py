@@ -255,47 +255,43 @@ def recent_slice(clean: DataFrame, start: int = RECENT_START, end: int = YEAR_MA
     return clean.where(F.col("year").between(start, end))
 
 
-def _typed_long(df: DataFrame) -> DataFrame:
-    """Unpivot every column to (column, position, text, num) with the value rendered as text."""
+def _value_counts(df: DataFrame) -> DataFrame:
+    """Non-null values counted per (column, value), then rendered as text.
+
+    Values are keyed by their plain string form (exact for text, lossless
+    for numbers) and counted with a partially combined aggregate, so a hot
+    value never sits whole in one task; only the distinct values are then
+    rendered, doubles in Python's shortest round-trip form.
+    """
     types = dict(df.dtypes)
     structs = []
     for i, c in enumerate(df.columns):
-        num = F.col(c).cast("double") if types[c] in ("double", "int", "bigint", "float") else F.lit(None).cast("double")
+        numeric = types[c] in ("double", "float", "int", "bigint", "smallint", "tinyint")
         structs.append(
             F.struct(
                 F.lit(c).alias("column"),
                 F.lit(i).alias("position"),
-                F.col(c).isNotNull().alias("present"),
-                render_value(F.col(c), types[c]).alias("text"),
-                num.alias("num"),
+                F.lit(types[c] in ("double", "float")).alias("is_double"),
+                F.col(c).cast("string").alias("raw"),
+                (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
             )
         )
-    return df.select(F.explode(F.array(*structs)).alias("_u")).select("_u.*")
+    long = df.select(F.explode(F.array(*structs)).alias("_u")).select("_u.*").where(F.col("raw").isNotNull())
+    counts = long.groupBy("column", "position", "is_double", "raw", "num").agg(F.count(F.lit(1)).alias("cnt"))
+    text = F.when(F.col("is_double"), render_value(F.col("num"), "double")).otherwise(F.col("raw"))
+    return counts.withColumn("text", text).drop("raw", "is_double")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column of ``df``: rows, non-null and distinct counts, constant and empty flags.
-
-    Values are first counted per (column, value), a partially combined
-    aggregate, so a constant or hot value never sits whole in one task.
-    """
-    types = dict(df.dtypes)
+    """Per column of ``df``: rows, non-null and distinct counts, constant and empty flags."""
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    values = (
-        _typed_long(df)
-        .where(F.col("present"))
-        .groupBy("column", "position", "text")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    per_col = values.groupBy("column", "position").agg(
+    per_col = _value_counts(df).groupBy("column", "position").agg(
         F.sum("cnt").alias("non_null"),
         F.count(F.lit(1)).alias("distinct"),
         F.min("text").alias("some_value"),
     )
-    cols = df.sparkSession.createDataFrame(
-        [(c, i) for i, c in enumerate(df.columns)], "column string, position int"
-    )
-    del types
+    # One row per column of the input: bounded by the schema.
+    cols = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column string, position int")
     joined = cols.join(per_col, ["column", "position"], "left").crossJoin(F.broadcast(rows))
     non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint")
     distinct = F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint")
@@ -318,12 +314,7 @@ def top_values(df: DataFrame, n: int = 5) -> DataFrame:
     with a small limit is planned as a window group limit, which keeps only
     the local top n of each column before the shuffle.
     """
-    counts = (
-        _typed_long(df)
-        .where(F.col("present"))
-        .groupBy("column", "position", "text", "num")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = _value_counts(df).withColumnRenamed("cnt", "count")
     distinct = counts.groupBy("column").agg(F.count(F.lit(1)).alias("_distinct"))
     order = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("num"), F.asc("text"))
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
