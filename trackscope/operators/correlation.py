@@ -1,9 +1,11 @@
 """Pearson and Spearman correlation matrices, globally and per period.
 
-All pairs of a scope come from one wide aggregate of co-moments
-(``regr_sxx``, ``regr_syy``, ``regr_sxy`` skip rows where either value is
-null), mirrored into a long (scope, feature_1, feature_2) table. A constant
-side gives null instead of a division error.
+All pairs of a scope come from one wide, partially combined aggregate of
+co-moments, mirrored into a long (scope, feature_1, feature_2) table: on
+complete rows a covariance per pair and a variance per feature, with
+pairwise deletion ``regr_sxx``/``regr_syy``/``regr_sxy`` (which skip rows
+where either value is null). A constant side gives null instead of a
+division error.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, TRACKED_PAIRS
@@ -19,29 +21,35 @@ from trackscope.operators.periods import add_period
 from trackscope.operators.ranks import rank_columns
 
 
-def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str] = (), listwise: bool = False) -> DataFrame:
     """One row per scope and ordered feature pair with the Pearson correlation.
 
-    Each pair uses the rows where both values exist (pairwise deletion);
-    filter to complete rows first for listwise deletion.
+    By default each pair uses the rows where both values exist (pairwise
+    deletion, three co-moments per pair). With ``listwise`` the rows are
+    complete, so one covariance per pair and one variance per feature
+    suffice. A constant side gives null.
     """
     scope = list(scope)
-    aggs = []
     pairs = list(combinations(range(len(features)), 2))
+    aggs = [F.var_pop(a).alias(f"var_{i}") for i, a in enumerate(features)]
     for i, j in pairs:
         a, b = features[i], features[j]
-        aggs += [
-            F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
-        ]
-    for i, a in enumerate(features):
-        aggs.append(F.var_pop(a).alias(f"var_{i}"))
+        if listwise:
+            aggs.append(F.covar_pop(F.col(a), F.col(b)).alias(f"sxy_{i}_{j}"))
+        else:
+            aggs += [
+                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
+                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
+                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
+            ]
     wide = df.groupBy(*scope).agg(*aggs) if scope else df.agg(*aggs)
     structs = []
     for i, j in pairs:
-        r = F.try_divide(F.col(f"sxy_{i}_{j}"), F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}")))
-        r = F.when(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}") > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+        if listwise:
+            den = F.col(f"var_{i}") * F.col(f"var_{j}")
+        else:
+            den = F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}")
+        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / F.sqrt(den))))
         for a, b in ((features[i], features[j]), (features[j], features[i])):
             structs.append(F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"), r.alias("correlation")))
     for i, a in enumerate(features):
@@ -56,14 +64,14 @@ def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
 def pearson_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Global Pearson matrix on rows complete in all features (listwise deletion)."""
-    return correlation_long(complete_rows(df, features), features)
+    return correlation_long(complete_rows(df, features), features, listwise=True)
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str] = FEATURES, key: str = "line_no") -> DataFrame:
     """Global Spearman matrix: Pearson of average ranks of the complete rows."""
     complete = complete_rows(df, features).withColumn("_scope", F.lit("global"))
     ranked = rank_columns(complete, ["_scope"], key, features)
-    return correlation_long(ranked, features)
+    return correlation_long(ranked, features, listwise=True)
 
 
 def pairwise_pearson(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -107,9 +115,9 @@ def scoped_correlations(
     scoped = in_period
     if include_global:
         scoped = complete.select(F.lit("global").alias("scope"), F.lit(None).cast("int").alias("period_start"), key, *features).unionByName(in_period)
-    pearson = correlation_long(scoped, features, ["scope"])
+    pearson = correlation_long(scoped, features, ["scope"], listwise=True)
     ranked = rank_columns(scoped, ["scope"], key, features)
-    spearman = correlation_long(ranked, features, ["scope"]).withColumnRenamed("correlation", "spearman")
+    spearman = correlation_long(ranked, features, ["scope"], listwise=True).withColumnRenamed("correlation", "spearman")
     starts = scoped.groupBy("scope").agg(F.min("period_start").alias("period_start"))
     return (
         pearson.withColumnRenamed("correlation", "pearson")
@@ -127,8 +135,6 @@ def top_correlations(pearson: DataFrame, features: Sequence[str] = FEATURES, n:
     )
     largest = upper.orderBy(F.desc("correlation"), "_i", "_j").limit(n).withColumn("kind", F.lit("largest"))
     smallest = upper.orderBy(F.asc("correlation"), "_i", "_j").limit(n).withColumn("kind", F.lit("smallest"))
-    from pyspark.sql import Window
-
     both = largest.unionByName(smallest)
     w = Window.partitionBy("kind").orderBy(
         F.when(F.col("kind") == "largest", -F.col("correlation")).otherwise(F.col("correlation")), "_i", "_j"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import artists, profile, sampling
 from trackscope.plans.tables import catalog, clean, clean_shared
+from trackscope.sources import files
 
 
 def period_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,9 +40,19 @@ def density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.density_grid(clean(spark, base_dir))
 
 
-def recent_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Column profile of the recent slice (2021-2025) of the clean table."""
-    return profile.column_profile(profile.recent_slice(clean_shared(spark, base_dir)))
+def recent_profile(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Column profile of the recent slice (2021-2025) of the clean table.
+
+    With ``output_dir`` the profile, the first ten rows and the top values of
+    the slice are written there.
+    """
+    recent = profile.recent_slice(clean_shared(spark, base_dir))
+    out = profile.column_profile(recent)
+    if output_dir:
+        files.write_table(profile.preview_rows(recent), output_dir, "recent_preview")
+        files.write_table(profile.top_values(recent), output_dir, "recent_top_values")
+        return files.write_table(out, output_dir, "recent_profile")
+    return out
 
 
 def top_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,9 +75,18 @@ def enrich_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("search_year", "id", *CANONICAL_COLUMNS)
 
 
-def fix_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Popularity backfilled from the latest detail records, with fixed and resolved flags."""
-    return ops.fix_popularity(_t(spark, base_dir, "track_payloads"), _t(spark, base_dir, "track_details"))
+def fix_popularity(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Popularity backfilled from the latest detail records, with fixed and resolved flags.
+
+    With ``output_dir`` the table, the count of fixed ids and the unresolved
+    ids are written there.
+    """
+    out = ops.fix_popularity(_t(spark, base_dir, "track_payloads"), _t(spark, base_dir, "track_details"))
+    if output_dir:
+        out = files.write_table(out, output_dir, "fixed_popularity")
+        files.write_table(ops.fixed_count(out), output_dir, "fixed_count")
+        files.write_table(ops.unresolved_ids(out), output_dir, "unresolved_ids")
+    return out
 
 
 def artist_dimension(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

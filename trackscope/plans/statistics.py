@@ -72,11 +72,10 @@ def trend_analysis(spark: SparkSession, base_dir: str, output_dir: str | None =
 
 
 def _write_report(table: DataFrame, path: str, title: str) -> None:
-    """A plain-text report of a small result table (one row per feature)."""
-    rows = table.collect()
-    lines = [title, ""] + [", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in rows]
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
+    """A plain-text report of a small result table (one line per row), written by Spark to any file system."""
+    body = table.select(F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in table.columns]).alias("value"))
+    header = table.sparkSession.createDataFrame([(title,)], "value string")
+    header.unionByName(body).coalesce(1).write.mode("overwrite").text(path)
 
 
 def variance_change(spark: SparkSession, base_dir: str) -> DataFrame:
