@@ -16,6 +16,11 @@ _ON_CLEAN = (
     "era_summary",
     "cohens_d",
     "pearson_matrix",
+    "table_summary",
+    "mean_change",
+    "variance_change",
+    "box_stats",
+    "artist_year_activity",
 )
 # Statements that read only the raw tables.
 _ON_RAW = (
@@ -38,7 +43,14 @@ def read_sql(name: str) -> str:
 
 
 def with_clean(body: str) -> str:
-    return f"WITH clean_tracks AS (\n{read_sql('clean_tracks')}\n)\n{body}"
+    """Prefix a statement with the clean table as a common table expression."""
+    lines = body.splitlines()
+    comments = [line for line in lines if line.startswith("--")]
+    rest = "\n".join(line for line in lines if not line.startswith("--")).lstrip()
+    head = f"WITH clean_tracks AS (\n{read_sql('clean_tracks')}\n)"
+    if rest.upper().startswith("WITH "):
+        return "\n".join(comments + [head + ",", rest[5:]])
+    return "\n".join(comments + [head, rest])
 
 
 def statements() -> dict[str, str]:
