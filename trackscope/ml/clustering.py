@@ -25,8 +25,8 @@ from trackscope.operators.sampling import random_key, stratified_sample
 from trackscope.session import checkpoint_dir, ship_package
 
 Z = tuple(f"z_{f}" for f in FEATURES)
-# Upper bound on rows scored against a broadcast reference copy.
-MAX_REFERENCE_ROWS = 50000
+# Upper bound on the rows of a frame copied to every executor for pairwise scoring.
+MAX_COPY_ROWS = 50000
 
 
 def cluster_frame(clean: DataFrame, budget: int | None = 10000, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -58,10 +58,10 @@ def fit_kmeans(frame: DataFrame, k: int, restarts: int = 2, max_iter: int = 100)
     return best
 
 
-def _reference(frame: DataFrame, cols: Sequence[str]) -> pd.DataFrame:
+def _bounded_copy(frame: DataFrame, cols: Sequence[str]) -> pd.DataFrame:
     n = frame.count()
-    if n > MAX_REFERENCE_ROWS:
-        raise ValueError(f"{n} rows exceed the bounded reference size {MAX_REFERENCE_ROWS}; sample the frame first")
+    if n > MAX_COPY_ROWS:
+        raise ValueError(f"{n} rows exceed the bounded copy size {MAX_COPY_ROWS}; sample the frame first")
     return frame.select(*cols).toPandas()
 
 
@@ -75,7 +75,7 @@ def silhouettes(frame: DataFrame, label_cols: Sequence[str], z_cols: Sequence[st
     Every row is scored against the broadcast frame, so distances are
     computed once for all labellings. Singleton clusters score 0.
     """
-    ref = _reference(frame, [*z_cols, *label_cols])
+    ref = _bounded_copy(frame, [*z_cols, *label_cols])
     x = ref[list(z_cols)].to_numpy(dtype=float)
     labels = ref[list(label_cols)].to_numpy()
     spark = frame.sparkSession
@@ -165,7 +165,7 @@ def dbscan(frame: DataFrame, eps: float = 1.5, min_samples: int = 10, key: str =
     """
     spark = frame.sparkSession
     ship_package(spark)
-    ref = _reference(frame, [key, *z_cols])
+    ref = _bounded_copy(frame, [key, *z_cols])
     x = ref[list(z_cols)].to_numpy(dtype=float)
     ids = ref[key].to_numpy()
     shared = spark.sparkContext.broadcast((x, ids))
