@@ -141,6 +141,11 @@ def kmeans_sweep(frame: DataFrame, min_k: int = 2, max_k: int = 8, restarts: int
     return [(k, c, s, k == chosen) for k, c, s in rows], labelled, chosen
 
 
+def select_k(scores: DataFrame) -> DataFrame:
+    """The candidate with the highest silhouette, then the lowest inertia; null silhouettes skipped."""
+    return scores.where(F.col("silhouette").isNotNull()).orderBy(F.desc("silhouette"), "inertia", "k").limit(1)
+
+
 def kmeans_labels(frame: DataFrame, k: int, restarts: int = 2) -> DataFrame:
     """The frame with ``cluster`` from the best k-means fit."""
     model, _ = fit_kmeans(frame, k, restarts)

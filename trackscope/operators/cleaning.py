@@ -154,6 +154,57 @@ def impute_scoped_median(
     return joined.withColumns(fills).select(*df.columns)
 
 
+def conform_schema(df: DataFrame, schema: Sequence[tuple[str, str]], keep_extra: bool = False) -> DataFrame:
+    """Impose a layout: listed columns in order and cast to their types.
+
+    A listed column absent from the input is added as a typed null. Other
+    columns are dropped, or with ``keep_extra`` kept after the listed ones
+    in their input order.
+    """
+    present = set(df.columns)
+    listed = [name for name, _ in schema]
+    out = [
+        (F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name)
+        for name, dtype in schema
+    ]
+    if keep_extra:
+        out += [F.col(c) for c in df.columns if c not in listed]
+    return df.select(*out)
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
+    """Drop rows with a null in any of the listed columns."""
+    return df.dropna(subset=list(subset))
+
+
+def fill_trim_text(df: DataFrame, columns: Sequence[str], fill: str = "Unknown", strip: bool = True) -> DataFrame:
+    """Null or absent text columns become ``fill``; with ``strip`` Unicode whitespace is trimmed after."""
+    out = {}
+    for c in columns:
+        v = F.coalesce(F.col(c), F.lit(fill)) if c in df.columns else F.lit(fill)
+        out[c] = strip_ws(v) if strip else v
+    return df.withColumns(out)
+
+
+def replace_out_of_range(df: DataFrame, bounds: dict[str, tuple[float, float]], scope: Column) -> DataFrame:
+    """Values of rows in ``scope`` strictly outside their bounds become the in-scope median.
+
+    The median is taken over the current values, outliers included; when no
+    in-scope value exists the overall median is used, else 0. Rows outside
+    ``scope`` and nulls are left as they are.
+    """
+    cols = [c for c in bounds if c in df.columns]
+    stats = scoped_medians(df, cols, scope, "_oor")
+    joined = df.crossJoin(F.broadcast(stats))
+    out = {}
+    for c in cols:
+        lo, hi = bounds[c]
+        med = F.coalesce(F.col(f"_oor_{c}_in"), F.col(f"_oor_{c}_all"), F.lit(0.0))
+        v = F.col(c)
+        out[c] = F.when(scope & ((v < lo) | (v > hi)), med).otherwise(v)
+    return joined.withColumns(out).select(*df.columns)
+
+
 def clean_tracks(
     raw: DataFrame,
     *,

@@ -9,6 +9,7 @@ id fetched a million times costs one row per map task in the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -311,3 +312,12 @@ def union_aligned(left: DataFrame, right: DataFrame, right_year_from: str | None
     )
     right_aligned = right_aligned.select(*[F.col(c).alias(c) for c in cols])
     return left.withColumn("source", F.lit("left")).unionByName(right_aligned.withColumn("source", F.lit("right")))
+
+
+def union_batches(batches: Sequence[DataFrame], like: DataFrame | None = None) -> DataFrame:
+    """Bag union of same-schema batches by column name; no batches gives ``like`` emptied."""
+    if not batches:
+        if like is None:
+            raise ValueError("no batches and no table to take the columns from")
+        return like.limit(0)
+    return reduce(DataFrame.unionByName, batches)

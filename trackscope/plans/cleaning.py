@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackscope.config import (
+    CANONICAL_COLUMNS,
+    DURATION_BOUNDS,
+    FEATURES,
+    POPULARITY_BOUNDS,
+    RECENT_START,
+    TEMPO_BOUNDS,
+    YEAR_MAX,
+    YEAR_MIN,
+)
 from trackscope.operators import cleaning, periods
+from trackscope.operators.payloads import flatten_tracks
 from trackscope.functions.text import normalize_list_string as normalize_list_expr
 from trackscope.functions.dates import year_from_prefix as year_from_prefix_expr
-from trackscope.plans.tables import catalog, clean, history
+from trackscope.plans.tables import catalog, clean, history, typed
 from trackscope.sources import files
+from trackscope.sources.tables import read_table
 
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,3 +72,67 @@ def modal_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
     from trackscope.operators.sampling import modal_group_size as modal
 
     return modal(history(spark, base_dir))
+
+
+# Canonical column types: text names, whole-number year, everything else double.
+CANONICAL_SCHEMA = tuple(
+    (c, "string" if c in ("artists", "name") else "int" if c == "year" else "double") for c in CANONICAL_COLUMNS
+)
+
+
+def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flattened search results in the canonical layout, payload-only columns kept at the end.
+
+    Columns the search results lack (year and the audio features) are added
+    as typed nulls, so the recent rows line up with the historical export.
+    """
+    recent = flatten_tracks(read_table(spark, base_dir, "track_payloads"))
+    return cleaning.conform_schema(recent, CANONICAL_SCHEMA, keep_extra=True)
+
+
+def filter_year_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed export rows whose numeric year lies in 1980-2025; null years dropped."""
+    typed_rows = cleaning.coerce_numeric(catalog(spark, base_dir), columns=("year",), keep=("line_no",))
+    return cleaning.filter_year_range(typed_rows, YEAR_MIN, YEAR_MAX)
+
+
+def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed study-year rows that have all nine audio features."""
+    return cleaning.drop_incomplete(typed(spark, base_dir), FEATURES)
+
+
+def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed study-year rows, the first line kept per (artists, name, year); null keys compare equal."""
+    return cleaning.dedup_keep_first(typed(spark, base_dir), ["artists", "name", "year"], "line_no")
+
+
+def impute_scoped_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Historical gaps in the features and duration filled with the historical median.
+
+    Rows from 2021 on keep their nulls; the fallback is the overall median,
+    then 0.
+    """
+    table = typed(spark, base_dir)
+    return cleaning.impute_scoped_median(table, FEATURES + ("duration_ms",), F.col("year") < RECENT_START)
+
+
+def clip_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed study-year rows with unit features, loudness and popularity clamped to their bounds."""
+    bounds = {**cleaning.DEFAULT_BOUNDS, "popularity": POPULARITY_BOUNDS}
+    return cleaning.clip_ranges(typed(spark, base_dir), bounds)
+
+
+def replace_out_of_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Historical tempo and duration strictly outside their bounds replaced by the historical median."""
+    bounds = {"tempo": TEMPO_BOUNDS, "duration_ms": DURATION_BOUNDS}
+    return cleaning.replace_out_of_range(typed(spark, base_dir), bounds, F.col("year") < RECENT_START)
+
+
+def fill_trim_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows with missing artists and names as ``Unknown`` and surrounding whitespace trimmed."""
+    return cleaning.fill_trim_text(typed(spark, base_dir), ["artists", "name"]).select("line_no", "artists", "name")
+
+
+def split_by_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each clean track's era: ``pre`` before 2010, ``post`` from 2010."""
+    return periods.add_era(clean(spark, base_dir)).select("line_no", "year", "era")

@@ -13,7 +13,8 @@ from trackscope.operators import cleaning, payloads as ops
 from trackscope.operators.sampling import modal_group_size
 from trackscope.plans.tables import history
 from trackscope.sources import files
-from trackscope.sources.tables import read_table
+from trackscope.sources.landed import scan_landed, typed_records
+from trackscope.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -200,3 +201,51 @@ def merge_and_clean(spark: SparkSession, base_dir: str, tracks_per_year: int | N
     historical = ~F.col("year").between(RECENT_START, YEAR_MAX)
     filled = cleaning.impute_scoped_median(texts, numeric, historical)
     return filled.select(*CANONICAL_COLUMNS)
+
+
+def dedup_candidates(spark: SparkSession, base_dir: str, keep: str = "first") -> DataFrame:
+    """One search result per (search year, id): ``first`` keeps the first record, ``last`` the last values."""
+    payloads = _t(spark, base_dir, "track_payloads")
+    if keep == "first":
+        return ops.dedup_candidates_first(payloads)
+    if keep == "last":
+        return ops.dedup_candidates_last(payloads)
+    raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
+
+
+def optional_source(spark: SparkSession, base_dir: str, name: str = "track_payloads") -> DataFrame:
+    """The recent search results as an optional second source in the history's layout.
+
+    A missing or empty table gives an empty table with the history's columns,
+    so a merge with the history still runs.
+    """
+    hist = history(spark, base_dir).select(*CANONICAL_COLUMNS)
+    found = files.optional_source(spark, table_path(base_dir, name), hist, reader=lambda s, path: s.read.parquet(path))
+    if found.columns == hist.columns:
+        return found
+    recent = ops.flatten_tracks(found).withColumn("year", release_year(F.col("release_date")))
+    return cleaning.conform_schema(recent, [(c, t) for c, t in hist.dtypes])
+
+
+def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search results and detail records, each flattened to the raw recent layout, as one bag of rows."""
+    batches = [
+        ops.flatten_tracks(_t(spark, base_dir, name)).withColumn("batch", F.lit(name))
+        for name in ("track_payloads", "track_details")
+    ]
+    return ops.union_batches(batches)
+
+
+def normalize_provider_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate ids with the fallback provider's twelve audio columns.
+
+    Ids without a record get nulls; a present record without a time
+    signature gets 4.
+    """
+    return enrich_features(spark, base_dir, provider="fallback")
+
+
+def json_payload_scan(spark: SparkSession, base_dir: str, kind: str = "tracks") -> DataFrame:
+    """Landed records of one kind parsed into their typed payload columns."""
+    records, _ = scan_landed(_t(spark, base_dir, "landed_files"))
+    return typed_records(records, kind)

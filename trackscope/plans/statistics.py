@@ -205,3 +205,24 @@ def compare_eras(spark: SparkSession, base_dir: str, output_dir: str | None = No
 def significant_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Era comparison split into significant and other features, ordered by effect."""
     return hypothesis.significant_findings(hypothesis.compare_eras(clean_shared(spark, base_dir)))
+
+
+def levene_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median-centred Levene test of equal variance between the two eras, per feature."""
+    return hypothesis.era_levene(clean(spark, base_dir))
+
+
+def csv_sink(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The global Pearson matrix written as a headed CSV with row labels first, read back.
+
+    Without ``output_dir`` a fresh folder under the shared checkpoint folder
+    is used.
+    """
+    long = correlation.pearson_matrix(clean(spark, base_dir))
+    wide = long.groupBy(F.col("feature_1").alias("feature")).pivot("feature_2", list(FEATURES)).agg(F.first("correlation"))
+    wide = wide.select("feature", *FEATURES)
+    folder = output_dir or files.fresh_folder(spark, "csv")
+    path = os.path.join(folder, "correlation_pearson_global")
+    files.write_csv(wide.coalesce(1), path)
+    back = files.csv_scan(spark, path)
+    return back.select("feature", *[F.col(f).cast("double").alias(f) for f in FEATURES])

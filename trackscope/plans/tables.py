@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackscope.config import YEAR_MAX, YEAR_MIN
 from trackscope.operators import cleaning
 from trackscope.session import checkpoint_dir
 from trackscope.sources.tables import read_table
@@ -27,6 +28,11 @@ def history(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.prepare_history(catalog(spark, base_dir))
 
 
+def typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The export typed in the canonical layout for the study years (1980-2025), nothing filled or dropped."""
+    return cleaning.prepare_history(catalog(spark, base_dir), YEAR_MIN, YEAR_MAX)
+
+
 def clean_shared(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean table written once to the shared checkpoint folder.
 

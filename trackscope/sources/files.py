@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path under the shared checkpoint folder, for outputs of one run."""
+    from trackscope.session import checkpoint_dir
+
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Overwrite ``output_dir/name`` as Parquet and return the written table."""
     path = os.path.join(output_dir, name)
