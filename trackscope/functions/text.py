@@ -44,9 +44,14 @@ def null_if_missing(c: str | Column, tokens=MISSING_TOKENS) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Stripped text read as a double; tokens, junk and NaN give null."""
+    """Stripped text read as a double; tokens, junk and NaN give null.
+
+    Most values are already plain numbers, so they are matched and cast
+    as they are; only the rest pay for the white-space strip.
+    """
+    c = col_of(c)
     s = strip_ws(c)
-    return F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_RE), c.try_cast("double")).when(s.rlike(DECIMAL_RE), s.try_cast("double"))
 
 
 def parse_integral_year(c: str | Column) -> Column:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trackscope.config import YEAR_MAX, YEAR_MIN
 from trackscope.operators import cleaning
 from trackscope.session import checkpoint_dir
-from trackscope.sources.tables import read_table
+from trackscope.sources.tables import read_table, spread_small_scan
 
 
 def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "catalog_tracks")
+    """The historical export as delivered: every value is text, parsed downstream."""
+    return spread_small_scan(read_table(spark, base_dir, "catalog_tracks"))
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
