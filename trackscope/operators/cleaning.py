@@ -32,6 +32,7 @@ from trackscope.config import (
     YEAR_MAX,
     YEAR_MIN,
 )
+from trackscope.session import materialize
 from trackscope.functions.text import (
     normalize_list_string,
     null_if_missing,
@@ -250,6 +251,9 @@ def clean_tracks(
             "artists": normalize_list_string("artists", tokens),
         }
     )
+    # Both median rounds and the final projection read the deduplicated rows:
+    # write them once instead of scanning and parsing the export per branch.
+    texts = materialize(texts, "deduplicated")
     historical = F.col("year") < recent_start
     filled = impute_scoped_median(texts, fill_cols, historical).dropna(subset=list(fill_cols))
     clipped = clip_ranges(filled, bounds)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.config import YEAR_MAX, YEAR_MIN
 from trackscope.operators import cleaning
-from trackscope.session import checkpoint_dir
+from trackscope.session import materialize
 from trackscope.sources.tables import read_table, spread_small_scan
 
 
@@ -41,5 +41,4 @@ def clean_shared(spark: SparkSession, base_dir: str) -> DataFrame:
     scan, a dedup shuffle and two median rounds) runs once instead of once
     per branch, and the lineage is cut so a lost executor does not replay it.
     """
-    checkpoint_dir(spark)
-    return clean(spark, base_dir).checkpoint(eager=True)
+    return materialize(clean(spark, base_dir), "clean")
