@@ -129,12 +129,25 @@ def clip_ranges(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFr
 
 
 def scoped_medians(df: DataFrame, columns: Iterable[str], scope: Column, prefix: str = "_m") -> DataFrame:
-    """One row: per column the median within ``scope`` and the overall median."""
+    """One row: per column the median within ``scope`` and the overall median.
+
+    Values are unpivoted and grouped by column name, so each column's exact
+    median buffer (one entry per distinct value, combined map-side) is merged
+    in a task of its own instead of every column's in one final task. The
+    per-column results, one row per column, are folded into a single row.
+    """
+    columns = list(columns)
+    entries = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])
+    long = df.select(scope.alias("_in"), F.explode(entries).alias("_e")).select("_in", "_e.c", "_e.v")
+    per_column = long.groupBy("c").agg(
+        F.median(F.when(F.col("_in"), F.col("v"))).alias("med_in"), F.median("v").alias("med_all")
+    )
     aggs = []
     for c in columns:
-        aggs.append(F.median(F.when(scope, F.col(c))).alias(f"{prefix}_{c}_in"))
-        aggs.append(F.median(c).alias(f"{prefix}_{c}_all"))
-    return df.agg(*aggs)
+        mine = F.col("c") == c
+        aggs.append(F.max(F.when(mine, F.col("med_in"))).alias(f"{prefix}_{c}_in"))
+        aggs.append(F.max(F.when(mine, F.col("med_all"))).alias(f"{prefix}_{c}_all"))
+    return per_column.agg(*aggs)
 
 
 def impute_scoped_median(

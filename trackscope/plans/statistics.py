@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from trackscope.config import FEATURES, MODEL_FEATURES
 from trackscope.operators import correlation, hypothesis, profile, trend
 from trackscope.plans.tables import clean, clean_shared
+from trackscope.session import materialize
 from trackscope.sources import files
 
 
 def _trend_points(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stats = profile.period_stats(table)
+    """Period statistics (one row per period, written once) and their means as trend points.
+
+    The fit, the first-to-last change and the band all read the statistics;
+    writing the small table once keeps each of them from rebuilding the
+    clean table and its period medians.
+    """
+    stats = materialize(profile.period_stats(table), "period_stats")
     return stats, trend.period_means_long(stats)
 
 
