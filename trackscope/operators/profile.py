@@ -30,18 +30,37 @@ def unpivot_wide(df: DataFrame, ids: Sequence[str], features: Sequence[str], suf
     return df.select(*ids, F.explode(F.array(*structs)).alias("_u")).select(*ids, "_u.*")
 
 
+def feature_values(df: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per input row and feature: ``(ids..., feature, value)``, nulls kept.
+
+    Grouping these rows by ``(ids..., feature)`` gives every feature its own
+    group, so exact percentile buffers of different features are merged in
+    different tasks rather than all features of an id in one.
+    """
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    return df.select(*ids, F.explode(entries).alias("_e")).select(*ids, "_e.feature", "_e.value")
+
+
 def period_stats(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int = YEAR_MAX) -> DataFrame:
     """Per five-year period: mean, median and sample std of each feature, and the row count."""
-    aggs = []
-    for f in features:
-        aggs += [
-            F.avg(f).alias(f"{f}_mean"),
-            F.median(f).alias(f"{f}_median"),
-            F.stddev_samp(f).alias(f"{f}_std"),
-        ]
-    aggs.append(F.count(F.lit(1)).alias("track_count"))
-    out = add_period(df, last_year=last_year).groupBy("period_start", "period_label").agg(*aggs)
-    return out.withColumn("year", F.col("period_start"))
+    ids = ["period_start", "period_label"]
+    long = feature_values(add_period(df, last_year=last_year), ids, features)
+    per_feature = long.groupBy(*ids, "feature").agg(
+        F.avg("value").alias("mean"),
+        F.median("value").alias("median"),
+        F.stddev_samp("value").alias("std"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    # One row per period and feature: a table bounded by the calendar, folded back to one row per period.
+    wide = per_feature.groupBy(*ids).agg(
+        *[
+            F.max(F.when(F.col("feature") == f, F.col(stat))).alias(f"{f}_{stat}")
+            for f in features
+            for stat in ("mean", "median", "std")
+        ],
+        F.max("rows").alias("track_count"),
+    )
+    return wide.withColumn("year", F.col("period_start"))
 
 
 def yearly_means(df: DataFrame, features: Sequence[str] = DASHBOARD_FEATURES) -> DataFrame:
@@ -52,21 +71,18 @@ def yearly_means(df: DataFrame, features: Sequence[str] = DASHBOARD_FEATURES) ->
 
 def period_dispersion(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int = YEAR_MAX) -> DataFrame:
     """Per period and feature with at least 2 values: variance, std, IQR, mean, cv and row count."""
-    aggs = [F.count(F.lit(1)).alias("track_count")]
-    for f in features:
-        aggs += [
-            F.count(f).alias(f"{f}__n"),
-            F.var_samp(f).alias(f"{f}__variance"),
-            F.stddev_samp(f).alias(f"{f}__std"),
-            F.percentile(f, F.array(F.lit(0.25), F.lit(0.75))).alias(f"{f}__q"),
-            F.avg(f).alias(f"{f}__mean"),
-        ]
-    wide = add_period(df, last_year=last_year).groupBy("period_start", "period_label").agg(*aggs)
-    long = unpivot_wide(
-        wide, ["period_start", "period_label", "track_count"], features, ["n", "variance", "std", "q", "mean"]
+    ids = ["period_start", "period_label"]
+    long = feature_values(add_period(df, last_year=last_year), ids, features)
+    per_feature = long.groupBy(*ids, "feature").agg(
+        F.count(F.lit(1)).alias("track_count"),
+        F.count("value").alias("n"),
+        F.var_samp("value").alias("variance"),
+        F.stddev_samp("value").alias("std"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+        F.avg("value").alias("mean"),
     )
     cv = F.when(F.col("mean") == 0, F.lit(0.0)).otherwise(F.col("std") / F.col("mean"))
-    return long.where(F.col("n") >= 2).select(
+    return per_feature.where(F.col("n") >= 2).select(
         "period_start",
         "period_label",
         "feature",
