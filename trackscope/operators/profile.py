@@ -124,44 +124,33 @@ def table_summary(df: DataFrame, numeric: Sequence[str] = FEATURES + ("duration_
 def box_stats(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int = YEAR_MAX) -> DataFrame:
     """Box-plot numbers per period and feature: quartiles, mean, 1.5-IQR whiskers, outlier count.
 
-    Two passes: quartiles per period (a table of periods x features, broadcast
-    back because its size is bounded by the number of periods), then one
-    conditional aggregate over the rows.
+    Two passes over one value per row and feature: quartiles per (period,
+    feature), each merged in its own task; then the fences (a table of
+    periods x features, broadcast because the calendar bounds it) and one
+    conditional aggregate for the whiskers and outlier counts.
     """
-    periods = add_period(df, last_year=last_year)
-    q_aggs = []
-    for f in features:
-        q_aggs += [
-            F.percentile(f, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{f}__q"),
-            F.avg(f).alias(f"{f}__mean"),
-            F.count(f).alias(f"{f}__n"),
-        ]
-    quart = periods.groupBy("period_start").agg(*q_aggs)
-    fences = quart.select(
-        "period_start",
-        *[
-            expr
-            for f in features
-            for expr in (
-                (F.col(f"{f}__q")[0] - 1.5 * (F.col(f"{f}__q")[2] - F.col(f"{f}__q")[0])).alias(f"{f}__lo"),
-                (F.col(f"{f}__q")[2] + 1.5 * (F.col(f"{f}__q")[2] - F.col(f"{f}__q")[0])).alias(f"{f}__hi"),
-            )
-        ],
+    ids = ["period_start"]
+    long = feature_values(add_period(df, last_year=last_year), ids, features)
+    keys = ids + ["feature"]
+    quart = long.groupBy(*keys).agg(
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.avg("value").alias("mean"),
+        F.count("value").alias("n"),
     )
-    tagged = periods.select("period_start", *features).join(F.broadcast(fences), "period_start")
-    w_aggs = []
-    for f in features:
-        v, lo, hi = F.col(f), F.col(f"{f}__lo"), F.col(f"{f}__hi")
-        inside = (v >= lo) & (v <= hi)
-        w_aggs += [
-            F.min(F.when(inside, v)).alias(f"{f}__lower_whisker"),
-            F.max(F.when(inside, v)).alias(f"{f}__upper_whisker"),
-            F.count_if(v.isNotNull() & ~inside).alias(f"{f}__outliers"),
-        ]
-    whiskers = tagged.groupBy("period_start").agg(*w_aggs)
-    wide = quart.join(whiskers, "period_start")
-    long = unpivot_wide(wide, ["period_start"], features, ["n", "q", "mean", "lower_whisker", "upper_whisker", "outliers"])
-    return long.where(F.col("n") > 0).select(
+    iqr = F.col("q")[2] - F.col("q")[0]
+    fences = quart.select(*keys, (F.col("q")[0] - 1.5 * iqr).alias("lo"), (F.col("q")[2] + 1.5 * iqr).alias("hi"))
+    v = F.col("value")
+    inside = (v >= F.col("lo")) & (v <= F.col("hi"))
+    whiskers = (
+        long.join(F.broadcast(fences), keys)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(inside, v)).alias("lower_whisker"),
+            F.max(F.when(inside, v)).alias("upper_whisker"),
+            F.count_if(v.isNotNull() & ~inside).alias("outliers"),
+        )
+    )
+    return quart.join(whiskers, keys).where(F.col("n") > 0).select(
         "period_start",
         "feature",
         "n",
