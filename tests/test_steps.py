@@ -112,3 +112,14 @@ def test_csv_sink_round_trip(spark, tiny_dir, tmp_path):
         for f, v in r.asDict().items():
             if f != "feature":
                 assert v == pytest.approx(direct[(r.feature, f)], abs=1e-12)
+
+
+def test_table_summary_on_empty_and_small_tables(spark):
+    from trackscope.operators.profile import table_summary
+
+    df = spark.createDataFrame([("a", 1.0), (None, 3.0), ("c", None)], "name string, energy double")
+    got = [tuple(r) for r in table_summary(df, numeric=("energy",)).collect()]
+    assert got[0] == ("name", 3, 1, None, None, None)
+    assert got[1][:5] == ("energy", 3, 1, 2.0, 2.0) and got[1][5] == pytest.approx(2 ** 0.5)
+    empty = [tuple(r) for r in table_summary(df.limit(0), numeric=("energy",)).collect()]
+    assert empty == [("name", 0, 0, None, None, None), ("energy", 0, 0, None, None, None)]

@@ -96,29 +96,44 @@ def period_dispersion(df: DataFrame, features: Sequence[str] = FEATURES, last_ye
 
 
 def table_summary(df: DataFrame, numeric: Sequence[str] = FEATURES + ("duration_ms",)) -> DataFrame:
-    """Per column: row count and nulls; mean, median and sample std for the numeric columns."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        if c in numeric:
-            aggs += [
-                F.avg(c).alias(f"{c}__mean"),
-                F.median(c).alias(f"{c}__median"),
-                F.stddev_samp(c).alias(f"{c}__std"),
-            ]
-        else:
-            aggs += [F.lit(None).cast("double").alias(f"{c}__{s}") for s in ("mean", "median", "std")]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col("_rows").alias("rows"),
-            F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-            *[F.col(f"{c}__{s}").alias(s) for s in ("mean", "median", "std")],
+    """Per column: row count and nulls; mean, median and sample std for the numeric columns.
+
+    One pass over one row per input row and column, grouped by column, so
+    each column's exact median buffer is merged in a task of its own.
+    """
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(pos).alias("pos"),
+                F.lit(c).alias("column"),
+                (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("value"),
+                F.col(c).isNull().alias("missing"),
+            )
+            for pos, c in enumerate(df.columns)
+        ]
+    )
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
+    per_column = long.groupBy("pos", "column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("missing").cast("bigint").alias("nulls"),
+        F.avg("value").alias("mean"),
+        F.median("value").alias("median"),
+        F.stddev_samp("value").alias("std"),
+    )
+    # Every column gets a row, also for an empty table: the schema's columns, joined to their figures.
+    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "pos int, column string")
+    return (
+        columns.join(per_column, ["pos", "column"], "left")
+        .orderBy("pos")
+        .select(
+            "column",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+            "mean",
+            "median",
+            "std",
         )
-        for c in df.columns
-    ]
-    return wide.select(F.posexplode(F.array(*structs)).alias("_pos", "_u")).orderBy("_pos").select("_u.*")
+    )
 
 
 def box_stats(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int = YEAR_MAX) -> DataFrame:
