@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackscope.llm import licenses, mixture, near_duplicates, neighbours, packing, token_files, warc
+from trackscope.llm import licenses, mixture, near_duplicates, neighbours, packing, quality, token_files, warc
 from trackscope.llm.storage import fresh_folder
 from trackscope.sources.tables import read_table
 
@@ -61,3 +61,13 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(read_table(spark, base_dir, "embeddings"), "id % 20 = 0")
+
+
+LEAST_QUALITY = 0.3
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document's quality with a network fitted on labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    scored = quality.add_score(docs.select("doc_id", "text"), quality.fitted(docs, read_table(spark, base_dir, "labels")))
+    return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
