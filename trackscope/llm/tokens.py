@@ -9,13 +9,15 @@ words are found by 64-bit hashes, a slice of the batch at a time.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 from trackscope.llm.words import slices, span_hashes
 
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 800_000
+CACHED_BODIES = 400_000  # words without the signs after them
 
 _SIGNS = ".,;:!?*&%$#|-"
 _SPACE = np.zeros(256, dtype=bool)
@@ -42,13 +44,27 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}  # a word's hash: its number
         self._bodies: dict[str, bytes] = {}
+        self._known: dict[int, int] = {}  # a word's hash: its number
         self._ids = np.zeros(1 << 16, "<u4")  # all known words' ids, one after the other
         self._ends = np.zeros(1 << 14, np.int64)  # by a word's number + 1
+        self._seen = np.zeros(1 << 14, np.int32)  # slices that held a word, by its number
+
+    def _forget(self) -> None:
+        """Keep the words that came in several slices, at most half of what there is room for."""
+        n = len(self._known)
+        keep = np.flatnonzero(self._seen[:n] > 1)
+        if len(keep) > CACHED_WORDS // 2:
+            keep = np.sort(keep[np.argsort(-self._seen[keep], kind="stable")[: CACHED_WORDS // 2]])
+        sizes = np.diff(self._ends[: n + 1])[keep]
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        self._ids[:total] = self._ids[np.arange(total) + np.repeat(self._ends[keep] - (ends - sizes), sizes)]
+        self._ends[1 : len(keep) + 1] = ends
+        self._seen[: len(keep)] = 1
+        self._seen[len(keep) :] = 0
+        hashes = list(self._known)
+        self._known = {hashes[i]: number for number, i in enumerate(keep.tolist())}
 
     def _plain(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -70,6 +86,8 @@ class Encoder:
         return ids + self._bodies[signs]
 
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        if len(self._bodies) > CACHED_BODIES:
+            self._bodies.clear()
         found = [self._word(w.decode("utf-8", "surrogatepass")) for w in words]
         first = len(self._known)
         ends = self._ends[first] + np.cumsum([len(x) // 4 for x in found])
@@ -77,16 +95,15 @@ class Encoder:
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         while len(self._ends) <= first + len(words):
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+            self._seen = np.concatenate([self._seen, np.zeros_like(self._seen)])
         self._ids[self._ends[first] : ends[-1]] = np.frombuffer(b"".join(found), np.uint32)
         self._ends[first + 1 : first + 1 + len(words)] = ends
         self._known.update(zip(hashes, range(first, first + len(words)), strict=True))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each whole text; none for a null or empty one."""
-        out: list[np.ndarray] = []
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each whole text, in order; none for a null or empty one."""
         for _, encoded in slices(texts, lower=False):
-            out += self._slice(encoded)
-        return out
+            yield from self._slice(encoded)
 
     def _slice(self, encoded: list[bytes]) -> list[np.ndarray]:
         if len(self._known) > CACHED_WORDS:
@@ -113,6 +130,7 @@ class Encoder:
             self._learn([hashes[i] for i in new], [joined[a:b] for a, b in spans])
             for i in new:
                 numbers[i] = self._known[hashes[i]]
+        self._seen[numbers] += 1
         word = np.array(numbers)[which]
         sizes = self._ends[word + 1] - self._ends[word]
         after = np.cumsum(sizes)
