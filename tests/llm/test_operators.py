@@ -200,7 +200,7 @@ def test_archives_give_pages_back(spark):
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
     warc.register(spark)
     folder = fresh_folder(spark, "warc-test")
-    warc.page_records(table).write.format("warc").mode("append").save(folder)
+    warc.page_records(table).coalesce(1).write.format("warc").mode("append").save(folder)
     found = {r.page_id: tuple(r)[1:] for r in warc.read_pages(spark, folder).collect()}
     for page_id, _, html in pages:
         data = (html or "").encode()

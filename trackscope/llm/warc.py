@@ -4,7 +4,7 @@
     records.write.format("warc").mode("append").save(folder)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
-A file is one partition. The reader parses a record's headers first; where a
+A file is one partition, each of its records a gzip member. The reader parses a record's headers first; where a
 pushed-down predicate on the type or another header fails, or the option
 ``payload`` is ``false``, it steps over the payload by its length. A payload
 that an earlier record holds already is written as a revisit: headers only.
@@ -13,6 +13,7 @@ that an earlier record holds already is written as a revisit: headers only.
 from __future__ import annotations
 
 import datetime
+import gzip
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -87,9 +88,9 @@ class WarcWriter(DataSourceArrowWriter):
         for batch in iterator:
             for row in batch.to_pylist():
                 if out is None:
-                    paths.append(f"{folder}/{uuid.uuid4().hex}.warc")
-                    out, size = store.open_output_stream(f"{paths[-1]}.part"), 0
-                record = _record(row, self.date)
+                    paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz")
+                    out, size = store.open_output_stream(f"{paths[-1]}.part", compression=None), 0
+                record = gzip.compress(_record(row, self.date), 1)
                 out.write(record)
                 size += len(record)
                 if size >= FILE_BYTES:
@@ -130,14 +131,14 @@ class WarcReader(DataSourceReader):
 
         store, folder = open_store(self.path)
         files = store.get_file_info(FileSelector(folder, allow_not_found=False))
-        return [InputPartition(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith(".warc")]
+        return [InputPartition(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is None or partition.value is None:
             return
         store, _ = open_store(self.path)
         rows, size = [], 0
-        with store.open_input_file(partition.value) as raw:
+        with store.open_input_stream(partition.value) as raw:  # unpacks by the name
             for row in self._records(raw):
                 rows.append(row)
                 size += 500 + len(row["payload"] or b"")
@@ -212,9 +213,8 @@ class _Buffered:
         return held[start : start + n]
 
     def seek(self, at: int) -> None:
-        if at > self._first + len(self._held):
-            self._raw.seek(at)
-            self._held, self._first = b"", at
+        while (end := self._first + len(self._held)) < at and (piece := self._raw.read(self._piece)):
+            self._held, self._first = piece, end
         self.at = at
 
 
