@@ -70,7 +70,7 @@ def shapiro_wilk(values) -> tuple[float, float]:
         ln = math.log(n)
         mu, sigma = _poly(_C5, ln), math.exp(_poly(_C6, ln))
         z = (y - mu) / sigma if y != -math.inf else -math.inf
-    return w, 1.0 - _N.cdf(z) if z != -math.inf else 1.0
+    return w, math.erfc(z / math.sqrt(2.0)) / 2.0
 
 
 def shapiro_p_groups(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -257,7 +257,8 @@ def pca_projection(frame: DataFrame, k: int = 2) -> DataFrame:
 
 def sample_rows(df: DataFrame, n: int, key: str = "line_no") -> DataFrame:
     """Up to n rows chosen by a seeded hash (a bounded top-n)."""
-    return df.orderBy(random_key(key), key).limit(n)
+    # Another seed than that of the samples that rows may come from.
+    return df.orderBy(random_key(key, SEED + 1), key).limit(n)
 
 
 def profile(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

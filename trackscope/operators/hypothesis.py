@@ -62,7 +62,7 @@ def era_summary(moments: DataFrame) -> DataFrame:
         F.col("median_post").alias("post_median"),
         F.sqrt("vp_pre").alias("pre_std"),
         F.sqrt("vp_post").alias("post_std"),
-        ((post - pre) / pre * 100.0).alias("mean_change_pct"),
+        (F.try_divide(post - pre, pre) * 100.0).alias("mean_change_pct"),
     )
 
 

@@ -165,25 +165,22 @@ def latest_details(details: DataFrame, values: Sequence[str] = RECORD_COLUMNS) -
 def hydrate_records(
     candidates: DataFrame,
     details: DataFrame,
-    max_candidates: int = 250,
+    max_candidates: int | None = 250,
     values: Sequence[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """Replace candidates of years lacking popularity by their detail records, then re-rank.
 
     A year needs hydration when any candidate's popularity is null; it keeps
-    its ``max_candidates`` earliest candidates, each replaced as a whole by
-    its latest detail record when there is one. Other years are unchanged.
+    its ``max_candidates`` earliest candidates (all for None), each replaced as
+    a whole by its latest detail record when there is one. Other years are unchanged.
     """
     # One flag per search year: bounded by the calendar.
     needs = candidates.groupBy("search_year").agg(F.bool_or(F.col("popularity").isNull()).alias("_needs"))
     flagged = candidates.join(F.broadcast(needs), "search_year")
     first = Window.partitionBy("search_year").orderBy("first_seq")
-    kept = (
-        flagged.where(F.col("_needs"))
-        .withColumn("_pos", F.row_number().over(first))
-        .where(F.col("_pos") <= max_candidates)
-        .drop("_pos")
-    )
+    kept = flagged.where(F.col("_needs"))
+    if max_candidates is not None:
+        kept = kept.withColumn("_pos", F.row_number().over(first)).where(F.col("_pos") <= max_candidates).drop("_pos")
     det = latest_details(details, values)
     det = det.select(F.col("id").alias("_did"), *[F.col(c).alias(f"_d_{c}") for c in values])
     hydrated = kept.join(det, kept["id"] == det["_did"], "left")

@@ -123,14 +123,14 @@ def build_recent(
     spark: SparkSession,
     base_dir: str,
     top_n: int = 50,
-    max_hydrate: int = 250,
+    max_hydrate: int | None = None,
     provider: str = "primary",
     output_dir: str | None = None,
 ) -> DataFrame:
     """The raw recent track table built from landed records in one plan for all years.
 
     Per search year: keep results released that year, deduplicate by id (last
-    values at the first position), hydrate years lacking popularity, keep the
+    values at the first position), hydrate all candidates of years lacking popularity, keep the
     top ``top_n``, attach audio features from one provider (tracks without
     features kept), and flatten. With ``output_dir`` the track table and the
     artist table are written.
