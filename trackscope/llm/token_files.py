@@ -36,25 +36,41 @@ ROUNDS = 8
 _SLOT_BITS = 20
 
 
-def _frequent_pairs(codes: np.ndarray, inside: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent pair codes, and for each position which of them stands there (or -1)."""
-    slots = ((codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-    counts = np.bincount(slots[inside], minlength=1 << _SLOT_BITS)
+def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent pairs of symbols as codes, the places where one stands, and which of them stands there."""
+    codes = (symbols[:-1].astype(np.uint32) << np.uint32(16)) | symbols[1:]
+    slots = (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
+    slots[last[:-1]] = 1 << _SLOT_BITS  # a slot of its own for pairs that two documents share
+    counts = np.bincount(slots, minlength=(1 << _SLOT_BITS) + 1)[:-1]
     often = np.flatnonzero(counts >= LEAST_COUNT)
     if len(often) > most:
         often = often[np.argpartition(-counts[often], most - 1)[:most]]
-    # The slot stands for the pair seen in it last; other pairs in it wait for a later round.
-    pair = np.full(1 << _SLOT_BITS, -1, np.int64)
-    pair[slots[inside]] = codes[inside]
-    number = np.full(1 << _SLOT_BITS, -1, np.int64)
+    number = np.full((1 << _SLOT_BITS) + 1, -1, np.int32)
     number[often] = np.arange(len(often))
-    return pair[often], np.where(inside & (pair[slots] == codes), number[slots], -1)
+    which = number[slots]
+    at = np.flatnonzero(which >= 0)
+    which, codes = which[at], codes[at]
+    # The slot stands for the pair seen in it last; other pairs in it wait for a later round.
+    pairs = np.zeros(len(often), np.uint32)
+    pairs[which] = codes
+    same = pairs[which] == codes
+    return pairs, at[same], which[same]
+
+
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and each id's place among them."""
+    ordered = np.sort(ids)
+    terminals = ordered[np.diff(ordered, prepend=ordered[:1] + np.uint32(1)) != 0]
+    if not len(ids) or terminals[-1] >= 1 << 24:
+        return terminals, np.searchsorted(terminals, ids).astype(np.uint32)
+    places = np.zeros(int(terminals[-1]) + 1, np.uint32)
+    places[terminals] = np.arange(len(terminals))
+    return terminals, places[ids]
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """Re-Pair over documents' ids, laid end to end and cut at ``bounds``; no rule spans two documents."""
-    terminals, symbols = np.unique(ids, return_inverse=True)
-    symbols = symbols.astype(np.int64)
+    terminals, symbols = _numbered(ids)
     last = np.zeros(len(symbols), bool)
     last[bounds[1:][np.diff(bounds) > 0] - 1] = True
     left, right = [], []
@@ -64,17 +80,16 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     for _ in range(ROUNDS):
         if len(symbols) < 2 or room <= 0:
             break
-        codes = (symbols[:-1] << 32) | symbols[1:]
-        pairs, which = _frequent_pairs(codes, ~last[:-1], max(1, room // 3))
-        hits = np.flatnonzero(which >= 0)
+        pairs, hits, rule = _frequent_pairs(symbols, last, max(1, room // 3))
         if not len(hits):
             break
         # Of pairs that overlap in a row, every other one is replaced.
         run = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
-        hits = hits[(hits - np.repeat(hits[run], np.diff(np.append(run, len(hits))))) % 2 == 0]
-        used, rule = np.unique(which[hits], return_inverse=True)
-        a, b = pairs[used] >> 32, pairs[used] & 0xFFFFFFFF
-        symbols[hits] = len(lengths) + rule
+        chosen = (hits - np.repeat(hits[run], np.diff(np.append(run, len(hits))))) % 2 == 0
+        hits, rule = hits[chosen], rule[chosen]
+        used = np.bincount(rule, minlength=len(pairs)) > 0
+        a, b = pairs[used] >> np.uint32(16), pairs[used] & np.uint32(0xFFFF)
+        symbols[hits] = (len(lengths) + np.cumsum(used) - 1)[rule]
         last[hits] = last[hits + 1]
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
@@ -82,7 +97,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         left.append(a)
         right.append(b)
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
-        room -= len(used)
+        room -= len(a)
     tokens = np.concatenate([[0], np.cumsum(lengths[symbols])]) if len(symbols) else np.zeros(1, np.int64)
     none = np.zeros(0, np.int64)
     return {
