@@ -11,8 +11,10 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
+import pandas as pd
 
 from trackscope.llm.words import slices, span_hashes
 
@@ -121,9 +123,11 @@ class Encoder:
         begins[0] = True
         edges = np.flatnonzero(begins)
         starts, ends = edges[:-1], edges[1:]
-        distinct, at, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        which, distinct = pd.factorize(span_hashes(data, starts, ends))
+        at = np.zeros(len(distinct), np.int64)
+        at[which] = np.arange(len(which))  # a place where each word stands
         hashes = distinct.tolist()
-        numbers = [self._known.get(h, -1) for h in hashes]
+        numbers = list(map(self._known.get, hashes, repeat(-1)))
         new = [i for i, n in enumerate(numbers) if n < 0]
         if new:
             spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
