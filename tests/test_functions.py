@@ -72,3 +72,9 @@ def test_render_value_matches_python_repr(spark):
     values = [0.0001, 0.000123, 1e-05, 1.5e-07, 0.5, 123.0, 1e7, 12345678.9, 1.23e16, -0.00042, 2e22, 0.001, 3600000.0, -5.0]
     got = [r[0] for r in one_col(spark, values, "double").orderBy("i").select(render_value(F.col("v"), "double")).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_list_escapes(spark):
+    values = [r"['a\nb', 'caf\u00e9']", r"""["it's \x41", 'say "hi"']""", r"['\'\'', 'c:\\']", r"['\d\'']"]
+    got = [r[0] for r in one_col(spark, values).orderBy("i").select(normalize_list_string("v")).collect()]
+    assert got == ["a\nb, café", 'it\'s A, say "hi"', "'', c:\\", "\\d'"]

@@ -133,3 +133,17 @@ def test_tree_shap_matches_brute_force():
     got = tree_shap(tree, x, m)
     assert np.allclose(got, want)
     assert tree.expected() + got.sum() == pytest.approx(tree.predict(x))
+
+
+def test_forest_loads_from_its_folder(spark, tmp_path):
+    rows = [(i, float(i % 7), float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "line_no bigint, a double, popularity double")
+    small = {"numTrees": 3, "maxDepth": 3, "chunk": 1}
+    path = str(tmp_path / "forest")
+    reg.ChunkedForest.fit(df, ["a"], forest=small).save(path)
+    model = reg.ChunkedForest.fit(df, ["a"], forest={**small, "numTrees": 2})
+    model.save(path)  # fewer chunks than before
+    want = {r.line_no: r.prediction for r in model.transform(df).collect()}
+    loaded = reg.ChunkedForest.load(path)
+    assert loaded.sizes == [1, 1]
+    assert {r.line_no: r.prediction for r in loaded.transform(df).collect()} == pytest.approx(want)

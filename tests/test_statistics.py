@@ -111,3 +111,22 @@ def test_pairwise_pearson_deletion(spark):
     x, y = np.array([1, 2, 3, 5.0]), np.array([2, 4.1, 6.3, 9.0])
     assert got[("x", "y")] == pytest.approx(np.corrcoef(x, y)[0, 1])
     assert got[("x", "z")] == pytest.approx(np.corrcoef([2, 3, 5.0], [1, 2, 5.0])[0, 1])
+
+
+def test_levene_keeps_a_constant_feature(spark):
+    rows = [(i, 2000 if i < 3 else 2015, 1.0, None) for i in range(6)]
+    df = spark.createDataFrame(rows, "line_no bigint, year int, energy double, tempo double")
+    got = hypothesis.era_levene(df, ["energy", "tempo"]).collect()
+    assert [(r.feature, r.levene_statistic) for r in got] == [("energy", None)]
+
+
+def test_scoped_pearson_equals_the_full_table(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, 2000 + i % 10, float(a), float(a + b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
+    df = spark.createDataFrame(rows, "line_no bigint, year int, a double, b double")
+    got = {r.scope: r.pearson for r in correlation.scoped_pearson(df, ["a", "b"]).where("feature_1 = 'a' and feature_2 = 'b'").collect()}
+    full = correlation.scoped_correlations(df, ["a", "b"]).where("feature_1 = 'a' and feature_2 = 'b'").collect()
+    assert got == {r.scope: r.pearson for r in full} and set(got) == {"global", "2000-2004", "2005-2009"}
+    for scope, first, last in (("global", 2000, 2009), ("2000-2004", 2000, 2004), ("2005-2009", 2005, 2009)):
+        a, b = np.array([(r[2], r[3]) for r in rows if first <= r[1] <= last]).T
+        assert got[scope] == pytest.approx(np.corrcoef(a, b)[0, 1])

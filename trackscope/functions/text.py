@@ -79,16 +79,26 @@ def normalize_list_string(c: str | Column, tokens=MISSING_TOKENS) -> Column:
     )
 
 
+def _unescape(item: Column) -> Column:
+    """Text between the quotes of a list literal, its backslash escapes decoded.
+
+    The escapes are those of JSON but for quotes and two-digit codes, which
+    are rewritten first. With any other escape only quotes and backslashes
+    are decoded.
+    """
+    json = item
+    for pattern, replacement in ((r"\\'", "'"), ('"', r'\\"'), (r"\\x([0-9a-fA-F]{2})", r"\\u00$2")):
+        json = F.regexp_replace(json, r"(?<!\\)((?:\\\\)*)" + pattern, "$1" + replacement)
+    decoded = F.from_json(F.concat(F.lit('["'), json, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})[0]
+    plain = F.regexp_replace(item, r"""\\(['"\\])""", "$1")
+    return F.when(item.contains("\\"), F.coalesce(decoded, plain)).otherwise(item)
+
+
 def parse_list_literal(c: str | Column) -> Column:
     """Items of a list literal of quoted strings; null when the text is not one."""
     s = strip_ws(c)
     quoted = F.regexp_extract_all(s, F.lit(_QUOTED), 0)
-    items = F.transform(
-        quoted,
-        lambda q: F.regexp_replace(
-            F.substring(q, F.lit(2), F.length(q) - 2), r"""\\(['"\\])""", "$1"
-        ),
-    )
+    items = F.transform(quoted, lambda q: _unescape(F.substring(q, F.lit(2), F.length(q) - 2)))
     return F.when(s.rlike(_LIST_RE), items)
 
 

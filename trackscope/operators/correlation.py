@@ -93,7 +93,7 @@ def qualifying_periods(df: DataFrame, features: Sequence[str] = FEATURES, min_ye
     )
 
 
-def scoped_correlations(
+def scoped_rows(
     df: DataFrame,
     features: Sequence[str] = FEATURES,
     key: str = "line_no",
@@ -101,29 +101,36 @@ def scoped_correlations(
     min_years: int = 5,
     min_complete: int = 10,
 ) -> DataFrame:
-    """Pearson and Spearman per scope: 'global' and each qualifying period label.
-
-    Rows are replicated once per scope they belong to (at most twice), and
-    ranks are computed per scope on its complete rows.
-    """
+    """Complete rows once per scope they belong to: 'global' and their period's label if it qualifies."""
     periods = qualifying_periods(df, features, min_years, min_complete)
     complete = complete_rows(add_period(df), features)
     # One row per qualifying period: bounded by the year range.
     in_period = complete.join(F.broadcast(periods), ["period_start", "period_label"], "left_semi").select(
         F.col("period_label").alias("scope"), "period_start", key, *features
     )
-    scoped = in_period
-    if include_global:
-        scoped = complete.select(F.lit("global").alias("scope"), F.lit(None).cast("int").alias("period_start"), key, *features).unionByName(in_period)
-    pearson = correlation_long(scoped, features, ["scope"], listwise=True)
+    if not include_global:
+        return in_period
+    everywhere = complete.select(F.lit("global").alias("scope"), F.lit(None).cast("int").alias("period_start"), key, *features)
+    return everywhere.unionByName(in_period)
+
+
+def _pearson(scoped: DataFrame, features: Sequence[str]) -> DataFrame:
+    pearson = correlation_long(scoped, features, ["scope"], listwise=True).withColumnRenamed("correlation", "pearson")
+    starts = scoped.groupBy("scope").agg(F.min("period_start").alias("period_start"))
+    return pearson.join(F.broadcast(starts), "scope")
+
+
+def scoped_pearson(df: DataFrame, features: Sequence[str] = FEATURES, key: str = "line_no", **scopes) -> DataFrame:
+    """Pearson per scope, for results that need no ranks; ``scopes`` as in ``scoped_rows``."""
+    return _pearson(scoped_rows(df, features, key, **scopes), features)
+
+
+def scoped_correlations(df: DataFrame, features: Sequence[str] = FEATURES, key: str = "line_no", **scopes) -> DataFrame:
+    """Pearson and Spearman per scope, ranks computed on each scope's rows; ``scopes`` as in ``scoped_rows``."""
+    scoped = scoped_rows(df, features, key, **scopes)
     ranked = rank_columns(scoped, ["scope"], key, features)
     spearman = correlation_long(ranked, features, ["scope"], listwise=True).withColumnRenamed("correlation", "spearman")
-    starts = scoped.groupBy("scope").agg(F.min("period_start").alias("period_start"))
-    return (
-        pearson.withColumnRenamed("correlation", "pearson")
-        .join(spearman, ["scope", "feature_1", "feature_2"])
-        .join(F.broadcast(starts), "scope")
-    )
+    return _pearson(scoped, features).join(spearman, ["scope", "feature_1", "feature_2"])
 
 
 def top_correlations(pearson: DataFrame, features: Sequence[str] = FEATURES, n: int = 15) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from trackscope.config import ERA_CUTOFF, FEATURES, SEED, SIGNIFICANCE, YEAR_MAX
 from trackscope.functions.stats import f_upper_p, normal_two_sided_p, t_two_sided_p
 from trackscope.operators.periods import add_era, add_period
-from trackscope.operators.profile import unpivot_wide
 from trackscope.operators.ranks import average_ranks, value_counts
 from trackscope.operators.trend import all_features
 from trackscope.session import ship_package
@@ -35,21 +34,17 @@ def era_long(df: DataFrame, features: Sequence[str] = FEATURES, cutoff: int = ER
 
 def era_moments(df: DataFrame, features: Sequence[str] = FEATURES, cutoff: int = ERA_CUTOFF) -> DataFrame:
     """Per feature: n, mean, median, sample and population variance of each era."""
-    eras = add_era(df, cutoff=cutoff)
-    aggs = []
-    for f in features:
-        for era in ("pre", "post"):
-            v = F.when(F.col("era") == era, F.col(f))
-            aggs += [
-                F.count(v).alias(f"{f}__n_{era}"),
-                F.avg(v).alias(f"{f}__mean_{era}"),
-                F.median(v).alias(f"{f}__median_{era}"),
-                F.var_samp(v).alias(f"{f}__vs_{era}"),
-                F.var_pop(v).alias(f"{f}__vp_{era}"),
-            ]
-    wide = eras.agg(*aggs)
-    suffixes = [f"{s}_{e}" for s in ("n", "mean", "median", "vs", "vp") for e in ("pre", "post")]
-    return unpivot_wide(wide, [], features, suffixes)
+    # Grouped by feature and era, so that each exact median is merged in a task of its own.
+    per_era = era_long(df, features, cutoff).groupBy("feature", "era").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.median("value").alias("median"),
+        F.var_samp("value").alias("vs"),
+        F.var_pop("value").alias("vp"),
+    )
+    return per_era.groupBy("feature").agg(
+        *[F.max(F.when(F.col("era") == e, F.col(s))).alias(f"{s}_{e}") for s in ("n", "mean", "median", "vs", "vp") for e in ("pre", "post")]
+    )
 
 
 def era_summary(moments: DataFrame) -> DataFrame:
@@ -120,25 +115,16 @@ def mann_whitney(df: DataFrame, features: Sequence[str] = FEATURES, cutoff: int
 def levene(df: DataFrame, group: str, features: Sequence[str] = FEATURES, min_values: int = 2) -> DataFrame:
     """Median-centred Levene test across the groups of ``group`` (each with >= ``min_values`` values).
 
-    W is the one-way ANOVA F of |x - group median|. Medians come from one
-    aggregate per group; the group table (groups x features) is bounded by
-    the number of groups and broadcast back to the rows.
+    W is the one-way ANOVA F of |x - group median|. The table of
+    medians (groups x features) is bounded by the number of groups and
+    broadcast back to the rows.
     """
-    base = df.where(F.col(group).isNotNull())
-    med = base.groupBy(group).agg(
-        *[F.median(f).alias(f"{f}__med") for f in features], *[F.count(f).alias(f"{f}__n") for f in features]
-    )
-    z = base.select(group, *features).join(F.broadcast(med), group)
-    z = z.select(group, *[F.abs(F.col(f) - F.col(f"{f}__med")).alias(f) for f in features], *[F.col(f"{f}__n") for f in features])
-    per_group_aggs = []
-    for f in features:
-        per_group_aggs += [
-            F.count(f).alias(f"{f}__n"),
-            F.avg(f).alias(f"{f}__zbar"),
-            F.var_pop(f).alias(f"{f}__zvar"),
-        ]
-    per_group = z.groupBy(group).agg(*per_group_aggs)
-    long = unpivot_wide(per_group, [group], features, ["n", "zbar", "zvar"]).where(F.col("n") >= min_values)
+    values = long_values(df, group, features)
+    medians = values.groupBy(group, "feature").agg(F.median("value").alias("_median"))
+    z = values.join(F.broadcast(medians), [group, "feature"]).withColumn("_z", F.abs(F.col("value") - F.col("_median")))
+    long = z.groupBy(group, "feature").agg(
+        F.count("_z").alias("n"), F.avg("_z").alias("zbar"), F.var_pop("_z").alias("zvar")
+    ).where(F.col("n") >= min_values)
     overall = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("n").alias("total"),

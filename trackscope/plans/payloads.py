@@ -179,7 +179,7 @@ def merge_and_clean(spark: SparkSession, base_dir: str, tracks_per_year: int | N
     if tracks_per_year is None:
         tracks_per_year = int(modal_group_size(hist).first()[0])
     firsts = ops.dedup_candidates_first(payloads, ("name", "popularity", "duration_ms", "artists"))
-    ranked = ops.rank_by_popularity(firsts.withColumn("first_seq", F.col("seq")), tracks_per_year)
+    ranked = ops.rank_by_popularity(firsts.withColumn("first_seq", F.col("seq"))).where(F.col("rank") <= tracks_per_year)
     feats = ops.primary_features(_t(spark, base_dir, "audio_features")).drop("seq")
     recent = ranked.join(feats, "id", "inner").select(
         join_names("artists").alias("artists"),

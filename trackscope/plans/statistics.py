@@ -103,7 +103,7 @@ def standardization_analysis(spark: SparkSession, base_dir: str, output_dir: str
     change = trend.variance_change(dispersion).select(
         "feature", "first_variance", "last_variance", F.col("change_pct").alias("variance_change_pct"), "direction"
     )
-    out = trend.all_features(lev.join(change, "feature", "left"), FEATURES).where(F.col("levene_statistic").isNotNull() | F.col("p_value").isNotNull())
+    out = trend.all_features(lev.withColumn("_tested", F.lit(True)).join(change, "feature", "left"), FEATURES).where("_tested")
     out = out.select(
         "feature", "levene_statistic", "p_value", "variance_changing", "first_variance", "last_variance",
         "variance_change_pct", "direction",
@@ -165,12 +165,12 @@ def top_correlations(spark: SparkSession, base_dir: str, n: int = 15) -> DataFra
 
 def correlation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson of the tracked pairs globally and per qualifying period."""
-    return correlation.correlation_by_period(correlation.scoped_correlations(clean_shared(spark, base_dir)))
+    return correlation.correlation_by_period(correlation.scoped_pearson(clean_shared(spark, base_dir)))
 
 
 def correlation_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-to-last period change of the tracked pairs' correlation."""
-    return correlation.correlation_drift(correlation.scoped_correlations(clean_shared(spark, base_dir)))
+    return correlation.correlation_drift(correlation.scoped_pearson(clean_shared(spark, base_dir)))
 
 
 def era_summary(spark: SparkSession, base_dir: str) -> DataFrame:
