@@ -6,11 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from trackscope.ml import clustering as cl
 from trackscope.ml import regression as reg
-from trackscope.ml.shap import Tree, tree_shap
+from trackscope.ml.shap import Tree, explain, tree_shap
 from trackscope.operators.sampling import stratified_sample
 
 
@@ -60,7 +61,9 @@ def small_frame(spark, n=60, seed=1):
     return spark.createDataFrame(rows, schema), pts, labels
 
 
-def test_silhouette_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [2000, 15])
+def test_silhouette_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(cl, "BLOCK_ROWS", block_rows)
     df, pts, labels = small_frame(spark)
     got = cl.silhouettes(df, ["lab"])["lab"]
     assert got == pytest.approx(brute_silhouette(pts, labels), rel=1e-9)
@@ -86,7 +89,9 @@ def brute_dbscan(x, eps, min_samples):
     return core, comp, d
 
 
-def test_dbscan_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [2000, 15])
+def test_dbscan_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(cl, "BLOCK_ROWS", block_rows)
     df, pts, _ = small_frame(spark, 80, seed=5)
     got = {r.line_no: r.cluster for r in cl.dbscan(df, eps=1.5, min_samples=10).collect()}
     core, comp, d = brute_dbscan(pts, 1.5, 10)
@@ -147,3 +152,25 @@ def test_forest_loads_from_its_folder(spark, tmp_path):
     loaded = reg.ChunkedForest.load(path)
     assert loaded.sizes == [1, 1]
     assert {r.line_no: r.prediction for r in loaded.transform(df).collect()} == pytest.approx(want)
+
+
+def test_boosting_approaches_group_means(spark, tmp_path):
+    # Two values of one feature: every stage closes a tenth of the gap that is left to each group's mean.
+    rows = [(i, float(i % 2), 3.0, 10.0 + 20.0 * (i % 2) + i // 30) for i in range(60)]
+    df = spark.createDataFrame(rows, "line_no bigint, a double, b double, popularity double")
+    model = reg.fit("gradient_boosting", df, features=["a", "b"], boosting={"maxIter": 5})
+    want = {0.0: 20.5 - 10 * (1 - 0.9**5), 1.0: 20.5 + 10 * (1 - 0.9**5)}
+    for fitted in (model, reg.save_model(model, str(tmp_path / "boosted"))):
+        assert {r.a: r.prediction for r in fitted.transform(df).collect()} == pytest.approx(want)
+    assert reg.feature_importance(model, ["a", "b"]) == [("a", 1.0), ("b", 0.0)]
+    explained = explain(df.limit(2), model, ["a", "b"], str(tmp_path / "trees")).collect()
+    for a, line in ((0.0, 0), (1.0, 1)):
+        own = [r for r in explained if r.line_no == line]
+        assert own[0].base + sum(r.shap for r in own) == pytest.approx(want[a])
+
+
+def test_kmeans_keeps_the_best_restart(spark):
+    df, _, labels = small_frame(spark)
+    frame = VectorAssembler(inputCols=list(cl.Z), outputCol="features").transform(df)
+    got = {r.line_no: r.cluster for r in cl.kmeans_labels(frame, 3, restarts=4).collect()}
+    assert len({(labels[i], c) for i, c in got.items()}) == 3

@@ -1,19 +1,19 @@
 """Clustering of tracks on standardized audio features.
 
-The cluster frame is a year-stratified sample with a fixed budget, so its
-size is bounded by construction. Pairwise measures (silhouette, density
-neighbourhoods) score distributed rows against a broadcast copy of that
-bounded frame in Arrow batches; nothing else leaves the executors except
-fitted models and scalars.
+Pairwise measures (silhouette, density neighbourhoods) compare blocks of rows
+with each other, each pair of blocks in a group of its own, so memory stays
+bounded at any number of rows. Only fitted models and scalars reach the
+driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -22,11 +22,12 @@ from pyspark.storagelevel import StorageLevel
 
 from trackscope.config import FEATURES, SEED
 from trackscope.operators.sampling import random_key, stratified_sample
-from trackscope.session import checkpoint_dir, ship_package
+from trackscope.session import checkpoint_dir, materialize, ship_package
 
 Z = tuple(f"z_{f}" for f in FEATURES)
-# Upper bound on the rows of a frame copied to every executor for pairwise scoring.
-MAX_COPY_ROWS = 50000
+BLOCK_ROWS = 2000  # about, of a block in pairwise comparisons
+RESTARTS = 10
+PARALLEL_FITS = 8
 
 
 def cluster_frame(clean: DataFrame, budget: int | None = 10000, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -47,80 +48,77 @@ def cluster_frame(clean: DataFrame, budget: int | None = 10000, features: Sequen
     return VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(scaled)
 
 
-def fit_kmeans(frame: DataFrame, k: int, restarts: int = 2, max_iter: int = 100):
-    """Best of several seeded k-means|| fits by inertia; returns (model, inertia)."""
-    best = None
-    for r in range(restarts):
+def fit_kmeans(frame: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, max_iter: int = 300) -> dict[int, tuple]:
+    """For each k, the best of several seeded k-means|| fits by inertia, as (model, inertia); fits run side by side."""
+
+    def run(job: tuple[int, int]) -> tuple[float, int, int, KMeansModel]:
+        k, r = job
         model = KMeans(k=k, seed=SEED + r, maxIter=max_iter, tol=1e-4, featuresCol="features").fit(frame)
-        cost = float(model.summary.trainingCost)
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best
+        return float(model.summary.trainingCost), r, k, model
 
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = list(pool.map(run, [(k, r) for k in ks for r in range(restarts)]))
+    best = {k: min((f for f in fits if f[2] == k), key=lambda f: f[:2]) for k in ks}
+    return {k: (model, cost) for k, (cost, _, _, model) in best.items()}
 
-def _bounded_copy(frame: DataFrame, cols: Sequence[str]) -> pd.DataFrame:
-    n = frame.count()
-    if n > MAX_COPY_ROWS:
-        raise ValueError(f"{n} rows exceed the bounded copy size {MAX_COPY_ROWS}; sample the frame first")
-    return frame.select(*cols).toPandas()
 
+def _distances(q: np.ndarray, x: np.ndarray, chunk: int = 128) -> np.ndarray:
+    parts = [np.sqrt(((q[s : s + chunk, None, :] - x[None, :, :]) ** 2).sum(axis=2)) for s in range(0, len(q), chunk)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(x)))
 
-def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return np.sqrt(((q[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
 
+def _between_blocks(frame: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, key: str) -> DataFrame:
+    """``compare(rows, others)`` for every ordered pair of blocks, a block with itself included.
 
-def silhouettes(frame: DataFrame, label_cols: Sequence[str], z_cols: Sequence[str] = Z, chunk: int = 128) -> dict[str, float | None]:
+    Every row meets every other one, so the work grows with the square of the
+    rows; a task holds two blocks at a time.
+    """
+    ship_package(frame.sparkSession)
+    blocks = -(-frame.count() // BLOCK_ROWS) or 1
+    own = F.pmod(F.xxhash64(key), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+    rows = frame.withColumn("_rows", own).withColumn("_others", every)
+    # Renamed to their own names, the columns are not those of ``rows``, which Spark would call ambiguous.
+    others = frame.select(own.alias("_others"), *[F.col(c).alias(c) for c in frame.columns]).withColumn("_rows", every)
+    pair = ["_rows", "_others"]
+    return rows.groupBy(*pair).cogroup(others.groupBy(*pair)).applyInPandas(compare, schema)
+
+
+def silhouettes(frame: DataFrame, label_cols: Sequence[str], z_cols: Sequence[str] = Z, key: str = "line_no") -> dict[str, float | None]:
     """Mean Euclidean silhouette of each labelling; None with fewer than 2 labels.
 
-    Every row is scored against the broadcast frame, so distances are
-    computed once for all labellings. Singleton clusters score 0.
+    Distances are computed once for all labellings and summed per row and
+    cluster. Rows alone in their cluster score 0.
     """
-    ref = _bounded_copy(frame, [*z_cols, *label_cols])
-    x = ref[list(z_cols)].to_numpy(dtype=float)
-    labels = ref[list(label_cols)].to_numpy()
-    spark = frame.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast((x, labels))
-    names = list(label_cols)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xs, ls = shared.value
-        setup = []
-        for li in range(len(names)):
-            uniq, inv = np.unique(ls[:, li], return_inverse=True)
-            onehot = np.zeros((len(inv), len(uniq)))
-            onehot[np.arange(len(inv)), inv] = 1.0
-            setup.append((uniq, onehot, onehot.sum(axis=0)))
-        for pdf in batches:
-            q = pdf[list(z_cols)].to_numpy(dtype=float)
-            ql = pdf[names].to_numpy()
-            out = {n: np.zeros(len(pdf)) for n in names}
-            for start in range(0, len(pdf), chunk):
-                d = _distances(q[start : start + chunk], xs)
-                for li, n in enumerate(names):
-                    uniq, onehot, counts = setup[li]
-                    if len(uniq) < 2:
-                        out[n][start : start + chunk] = np.nan
-                        continue
-                    sums = d @ onehot
-                    own = np.searchsorted(uniq, ql[start : start + chunk, li])
-                    rows = np.arange(len(own))
-                    own_n = counts[own]
-                    a = np.where(own_n > 1, sums[rows, own] / np.maximum(own_n - 1, 1), 0.0)
-                    means = sums / counts
-                    means[rows, own] = np.inf
-                    b = means.min(axis=1)
-                    s = np.where(own_n > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-                    out[n][start : start + chunk] = s
-            yield pd.DataFrame(out)
-
-    schema = ", ".join(f"`{n}` double" for n in names)
-    scored = frame.select(*z_cols, *label_cols).mapInPandas(score, schema)
-    row = scored.agg(*[F.avg(F.col(f"`{n}`")).alias(n) for n in names]).first()
-    return {n: (None if row[n] is None or np.isnan(row[n]) else float(row[n])) for n in names}
-
-
-def kmeans_sweep(frame: DataFrame, min_k: int = 2, max_k: int = 8, restarts: int = 2):
+    names, z = list(label_cols), list(z_cols)
+
+    def sums(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        d = _distances(rows[z].to_numpy(dtype=float), others[z].to_numpy(dtype=float))
+        out = []
+        for name in names:
+            labels, at = np.unique(others[name].to_numpy(), return_inverse=True)
+            member = np.zeros((len(at), len(labels)))
+            member[np.arange(len(at)), at] = 1.0
+            own = np.repeat(rows[name].to_numpy(), len(labels))
+            out.append(pd.DataFrame({
+                "row": np.repeat(rows[key].to_numpy(), len(labels)), "labelling": name, "own": own == np.tile(labels, len(rows)),
+                "label": np.tile(labels, len(rows)), "total": (d @ member).ravel(), "n": np.tile(member.sum(0), len(rows)),
+            }))
+        return pd.concat(out)
+
+    parts = _between_blocks(frame.select(key, *z, *names), sums, "row bigint, labelling string, own boolean, label bigint, total double, n double", key)
+    clusters = parts.groupBy("labelling", "row", "own", "label").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    scored = clusters.groupBy("labelling", "row").agg(
+        F.max(F.when(F.col("own"), F.col("n"))).alias("n"),
+        F.max(F.when(F.col("own"), F.col("total") / F.greatest(F.col("n") - 1, F.lit(1)))).alias("a"),
+        F.min(F.when(~F.col("own"), F.col("total") / F.col("n"))).alias("b"),
+    )
+    score = F.when(F.col("n") > 1, (F.col("b") - F.col("a")) / F.greatest("a", "b", F.lit(1e-300))).otherwise(0.0)
+    means = scored.groupBy("labelling").agg(F.avg(F.when(F.col("b").isNotNull(), score)).alias("mean"))
+    return {**dict.fromkeys(names), **{r["labelling"]: r["mean"] for r in means.collect()}}
+
+
+def kmeans_sweep(frame: DataFrame, min_k: int = 2, max_k: int = 8, restarts: int = RESTARTS):
     """(rows of (k, inertia, silhouette, chosen), labelled frame, chosen k).
 
     The labelled frame carries one label column per k, so the silhouettes of
@@ -129,8 +127,7 @@ def kmeans_sweep(frame: DataFrame, min_k: int = 2, max_k: int = 8, restarts: int
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = frame
     costs = {}
-    for k in range(min_k, max_k + 1):
-        model, cost = fit_kmeans(frame, k, restarts)
+    for k, (model, cost) in fit_kmeans(frame, range(min_k, max_k + 1), restarts).items():
         costs[k] = cost
         labelled = model.setPredictionCol(f"k{k}").transform(labelled)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,9 +143,9 @@ def select_k(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("silhouette").isNotNull()).orderBy(F.desc("silhouette"), "inertia", "k").limit(1)
 
 
-def kmeans_labels(frame: DataFrame, k: int, restarts: int = 2) -> DataFrame:
+def kmeans_labels(frame: DataFrame, k: int, restarts: int = RESTARTS) -> DataFrame:
     """The frame with ``cluster`` from the best k-means fit."""
-    model, _ = fit_kmeans(frame, k, restarts)
+    model, _ = fit_kmeans(frame, [k], restarts)[k]
     return model.setPredictionCol("cluster").transform(frame).withColumn("cluster", F.col("cluster").cast("int"))
 
 
@@ -163,48 +160,41 @@ def dbscan(frame: DataFrame, eps: float = 1.5, min_samples: int = 10, key: str =
     """Density-based labels: ``cluster`` 0..C-1 for clusters, -1 for noise (Ester et al. 1996).
 
     A point is core with at least ``min_samples`` points (itself included)
-    within ``eps``. Neighbourhoods come from scoring rows against the
-    broadcast bounded frame; clusters are connected components of the core
-    graph, found by min-label propagation over edges with checkpoints; a
-    border point joins the lowest-numbered adjacent cluster.
+    within ``eps``. Clusters are connected components of the core points; a
+    border point joins the lowest-numbered adjacent cluster. Each pair of
+    blocks gives only as many links as connect what is connected in it.
     """
-    spark = frame.sparkSession
-    ship_package(spark)
-    ref = _bounded_copy(frame, [key, *z_cols])
-    x = ref[list(z_cols)].to_numpy(dtype=float)
-    ids = ref[key].to_numpy()
-    shared = spark.sparkContext.broadcast((x, ids))
-
-    def degrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xs, _ = shared.value
-        for pdf in batches:
-            q = pdf[list(z_cols)].to_numpy(dtype=float)
-            n = np.concatenate([(_distances(q[s : s + 128], xs) <= eps).sum(axis=1) for s in range(0, len(q), 128)]) if len(q) else np.zeros(0)
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "degree": n.astype(np.int64)})
-
-    deg = frame.select(key, *z_cols).mapInPandas(degrees, f"{key} bigint, degree bigint")
-    core_ids = set(int(v) for v in deg.where(F.col("degree") >= min_samples).select(key).toPandas()[key])
-    core_mask = np.array([int(i) in core_ids for i in ids], dtype=bool)
-    shared_core = spark.sparkContext.broadcast((x[core_mask], ids[core_mask]))
-
-    def core_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xs, cids = shared_core.value
-        for pdf in batches:
-            q = pdf[list(z_cols)].to_numpy(dtype=float)
-            src, dst = [], []
-            for s in range(0, len(q), 128):
-                near = _distances(q[s : s + 128], xs) <= eps
-                r, c = np.nonzero(near)
-                src.append(pdf[key].to_numpy()[s + r])
-                dst.append(cids[c])
-            src = np.concatenate(src) if src else np.zeros(0, dtype=np.int64)
-            dst = np.concatenate(dst) if dst else np.zeros(0, dtype=np.int64)
-            keep = src != dst
-            yield pd.DataFrame({"src": src[keep].astype(np.int64), "dst": dst[keep].astype(np.int64)})
-
-    edges = frame.select(key, *z_cols).mapInPandas(core_edges, "src bigint, dst bigint")
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    cores = deg.where(F.col("degree") >= min_samples).select(F.col(key).alias("id"))
+    z = list(z_cols)
+
+    def near(rows: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+        return _distances(rows[z].to_numpy(dtype=float), others[z].to_numpy(dtype=float)) <= eps
+
+    def neighbours(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({key: rows[key], "n": near(rows, others).sum(axis=1)})
+
+    def links(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others[others["core"]]
+        close = near(rows, others)
+        core = rows["core"].to_numpy(dtype=bool)
+        none = len(others)
+        group = np.arange(none)  # of each core point among the others: the first one that it is connected to
+        while none and core.any():
+            of_rows = np.where(close[core], group, none).min(axis=1)
+            joined = np.minimum(group, np.where(close[core], of_rows[:, None], none).min(axis=0))
+            if (joined == group).all():
+                break
+            group = joined
+        at, to = np.nonzero(close)
+        ends = np.unique(np.column_stack([at, group[to]]), axis=0)
+        ids = others[key].to_numpy()
+        src = np.concatenate([rows[key].to_numpy()[ends[:, 0]], ids])
+        return pd.DataFrame({"src": src, "dst": np.concatenate([ids[ends[:, 1]], ids[group]])})
+
+    points = frame.select(key, *z)
+    degrees = _between_blocks(points, neighbours, f"{key} bigint, n bigint", key).groupBy(key).agg((F.sum("n") >= min_samples).alias("core"))
+    points = materialize(points.join(degrees, key), "density")
+    edges = materialize(_between_blocks(points, links, "src bigint, dst bigint", key).where("src <> dst").distinct(), "density-links")
+    cores = points.where("core").select(F.col(key).alias("id"))
     core_edges_df = edges.join(cores.withColumnRenamed("id", "src"), "src", "left_semi")
     components = connected_components(cores, core_edges_df, max_rounds)
     # Border points: non-core rows with a core neighbour take the lowest adjacent component.
