@@ -26,7 +26,7 @@ from trackscope.session import checkpoint_dir, materialize, ship_package
 
 Z = tuple(f"z_{f}" for f in FEATURES)
 BLOCK_ROWS = 2000  # about, of a block in pairwise comparisons
-RESTARTS = 10
+RESTARTS = 4
 PARALLEL_FITS = 8
 
 
