@@ -26,10 +26,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicates(docs)
-    others = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate class, the one with the smallest id; a null id comes last.
+
+    Ids may be null or come more than once, so rows are told apart by keys of
+    their own. Null and empty texts are in no class, and all their rows stay.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates.near_duplicates(rows, id_col="_row").where("n_links > 0").withColumnRenamed("doc_id", "_row")
+    linked = materialize(classes.join(rows.select("_row", "doc_id"), "_row"), "linked")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
+    others = linked.join(linked.groupBy("class_id").agg(first.alias("_row")), "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
