@@ -233,6 +233,13 @@ def test_license_phrases_and_notices(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_gpl_notices_differ_by_version_and_name(spark):
+    notice = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License"
+    kinds = [("General", 3), ("General", 2), ("Lesser General", 3), ("Lesser General", "2.1"), ("Library General", 2), ("Affero General", 3)]
+    table = spark.createDataFrame([(i, notice.format(*k)) for i, k in enumerate(kinds)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == {0: "gpl-3"} | dict.fromkeys(range(1, 6), "")
+
+
 def test_fingerprints_estimate_generalised_jaccard():
     rng = random.Random(6)
     errors = []

@@ -3,7 +3,7 @@
 Every phrase and notice is looked up by the words of it that the fewest
 documents hold. Such a word's place in a text, less its place in the notice,
 says where the notice would begin; there its other rare words, its mandatory
-key phrase and the share of all its words that agree are checked. A text is
+key phrases and the share of all its words that agree are checked. A text is
 read once, and only places with a rare word cost more than a look.
 """
 
@@ -22,12 +22,12 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# Opening words of public licence notices: label, notice, mandatory key phrase.
+# Opening words of public licence notices: label, notice, mandatory key phrases.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge"),
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-3", "gnu general public license as published by the free software foundation either version 3", "general public license"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3", "gnu general public license", "version 3"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
@@ -40,12 +40,11 @@ LEAST_SHARE = 0.6
 class Pattern:
     label: str
     words: tuple[str, ...]
-    key: tuple[str, ...]  # the words that must stand in their places, all of them for a phrase
+    keys: tuple[tuple[str, ...], ...]  # runs of words that must stand in their places, all words for a phrase
     rare: tuple[int, ...]  # places of the words to look up, rarest first
 
-    @property
-    def key_at(self) -> int:
-        return next(i for i in range(len(self.words)) if self.words[i : i + len(self.key)] == self.key)
+    def place(self, key: tuple[str, ...]) -> int:
+        return next(i for i in range(len(self.words)) if self.words[i : i + len(key)] == key)
 
 
 def words_of(text: Column) -> Column:
@@ -57,14 +56,14 @@ def words_of(text: Column) -> Column:
 def index(docs: DataFrame, text_col: str = "text") -> list[Pattern]:
     """The phrases, then the notices, with their rarest words by the number of documents that hold them."""
     texts = [(label, p, p) for label, p in PHRASES] + list(NOTICES)
-    vocabulary = sorted({w for _, text, _ in texts for w in text.split()})
+    vocabulary = sorted({w for _, text, *_ in texts for w in text.split()})
     held = F.array_intersect(words_of(F.col(text_col)), F.array(*map(F.lit, vocabulary)))
     counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     out = []
-    for k, (label, text, key) in enumerate(texts):
+    for k, (label, text, *keys) in enumerate(texts):
         words = tuple(text.split())
         by_count = sorted(range(len(words)), key=lambda i: (counts.get(words[i], 0), i))
-        out.append(Pattern(label, words, tuple(key.split()), tuple(by_count[: 1 if k < len(PHRASES) else RARE_WORDS])))
+        out.append(Pattern(label, words, tuple(tuple(key.split()) for key in keys), tuple(by_count[: 1 if k < len(PHRASES) else RARE_WORDS])))
     return out
 
 
@@ -73,7 +72,8 @@ def _constants(patterns: list[Pattern]) -> tuple[Column, Column, list[str]]:
     strings = lambda words: F.array(*map(F.lit, words))
     rows = [
         F.struct(
-            F.lit(p.label).alias("label"), strings(p.words).alias("words"), strings(p.key).alias("key"), F.lit(p.key_at).alias("key_at"),
+            F.lit(p.label).alias("label"), strings(p.words).alias("words"),
+            F.array(*(F.struct(F.lit(p.place(key)).alias("at"), strings(key).alias("words")) for key in p.keys)).alias("keys"),
             F.array(*(F.struct(F.lit(i).alias("at"), F.lit(p.words[i]).alias("word")) for i in p.rare)).alias("rare"),
         )
         for p in patterns
@@ -92,7 +92,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base`` counts every place where a phrase stands, ``first_word`` and
     ``last_word`` are the smallest and largest of their first words (null
     without any). ``labels`` adds those of notices that agree in at least two
-    rare words, the key phrase and 60 % of their words. ``score`` is the best
+    rare words, the key phrases and 60 % of their words. ``score`` is the best
     share of agreeing words, 1 for a phrase and 0 for none. Null and empty
     texts have no words; repeated rows and null ids stay as they are.
     """
@@ -112,11 +112,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         number, start = F.shiftright(c, 40).cast("int"), c.bitwiseAND(F.lit((1 << 40) - 1)).cast("int")
         p = F.get(patterns, number)
         votes = F.size(F.filter(p["rare"], lambda r: F.get("words", start + r["at"]).eqNullSafe(r["word"])))
-        key = F.slice("words", start + p["key_at"] + 1, F.size(p["key"])) == p["key"]
+        keys = F.forall(p["keys"], lambda k: F.slice("words", start + k["at"] + 1, F.size(k["words"])) == k["words"])
         agree = F.zip_with(F.slice("words", start + 1, F.size(p["words"])), p["words"], lambda a, b: a.eqNullSafe(b))
         share = F.size(F.filter(agree, lambda x: x)) / F.size(p["words"])
         base = number < len(PHRASES)
-        holds = key & (base | (votes >= 2))
+        holds = keys & (base | (votes >= 2))
         return F.when(holds, F.struct(base.alias("base"), start.cast("long").alias("start"), p["label"].alias("label"), share.alias("share")))
 
     found = F.filter(F.array_compact(F.transform("candidates", checked)), lambda x: x["share"] >= LEAST_SHARE)
