@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackscope.llm import licenses, mixture, near_duplicates, neighbours, packing, quality, token_files, warc
+from trackscope.llm import licenses, mixture, near_duplicates, neighbours, packing, quality, repeats, token_files, warc, whitening
 from trackscope.llm.storage import fresh_folder
 from trackscope.sources.tables import read_table
 
@@ -71,3 +71,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     scored = quality.add_score(docs.select("doc_id", "text"), quality.fitted(docs, read_table(spark, base_dir, "labels")))
     return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All vectors on their 32 widest principal axes, scaled to variance one."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document keeps once passages that a smaller document holds are taken out."""
+    return repeats.describe_kept(read_table(spark, base_dir, "documents"))
