@@ -130,3 +130,21 @@ def test_scoped_pearson_equals_the_full_table(spark):
     for scope, first, last in (("global", 2000, 2009), ("2000-2004", 2000, 2004), ("2005-2009", 2005, 2009)):
         a, b = np.array([(r[2], r[3]) for r in rows if first <= r[1] <= last]).T
         assert got[scope] == pytest.approx(np.corrcoef(a, b)[0, 1])
+
+
+def test_monotone_trend(spark):
+    import math
+
+    from trackscope.operators.trend import monotone_trend
+
+    means = {"example": [1.0, 2.0, 2.0, 4.0], "flat": [3.0] * 5, "falls": [9.0 - i for i in range(12)], "one": [1.0, None], "none": [None]}
+    rows = [(1990 + i, f, m) for f, values in means.items() for i, m in enumerate(values)]
+    found = {r.feature: r for r in monotone_trend(spark.createDataFrame(rows, "year int, feature string, mean double")).collect()}
+    example = found["example"]
+    assert (example.years, example.s, example.slope, example.trend_direction) == (4, 5, 1.0, "none")
+    assert round(example.z, 4) == 1.4446 and round(example.p_value, 4) == 0.1486
+    assert (found["flat"].s, found["flat"].z, found["flat"].p_value, found["flat"].slope) == (0, 0.0, 1.0, 0.0)
+    z = -65 / math.sqrt(12 * 11 * 29 / 18)
+    assert math.isclose(found["falls"].z, z) and math.isclose(found["falls"].p_value, math.erfc(-z / math.sqrt(2)))
+    assert (found["falls"].slope, found["falls"].trend_direction) == (-1.0, "decreasing")
+    assert [tuple(found[f])[1:] for f in ("one", "none")] == [(1, 0, None, None, None, "none"), (0, 0, None, None, None, "none")]

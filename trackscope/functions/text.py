@@ -20,10 +20,12 @@ _STRIP_RE = rf"^{_WS}+|{_WS}+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # One quoted string of a Python list literal, single or double quoted,
-# with backslash escapes and no raw line break.
-_QUOTED = r"""'(?:[^'\\\n]|\\.)*'|"(?:[^"\\\n]|\\.)*\""""
+# with backslash escapes and no raw line break. Repetitions are possessive:
+# the matcher then walks through long texts in a loop, where it would
+# otherwise nest a call for each character or item and overflow the stack.
+_QUOTED = r"""'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+\""""
 _LIST_RE = (
-    r"(?s)^\[\s*(?:(?:" + _QUOTED + r")\s*(?:,\s*(?:" + _QUOTED + r")\s*)*,?\s*)?\]$"
+    r"(?s)^\[\s*+(?:(?:" + _QUOTED + r")\s*+(?:,\s*+(?:" + _QUOTED + r")\s*+)*+,?+\s*+)?+\]$"
 )
 _EDGE_BRACKETS_RE = r"""^[\[\]'"]+|[\[\]'"]+$"""
 
@@ -55,9 +57,9 @@ def parse_number(c: str | Column) -> Column:
 
 
 def parse_integral_year(c: str | Column) -> Column:
-    """Year text read as a number: integral values as int, anything else null."""
+    """Year text read as a number: whole numbers that fit an int, anything else null."""
     v = parse_number(c)
-    return F.when(v == F.floor(v), v.cast("int"))
+    return F.when(v == F.rint(v), v.try_cast("int"))
 
 
 def normalize_list_string(c: str | Column, tokens=MISSING_TOKENS) -> Column:
@@ -88,7 +90,7 @@ def _unescape(item: Column) -> Column:
     """
     json = item
     for pattern, replacement in ((r"\\'", "'"), ('"', r'\\"'), (r"\\x([0-9a-fA-F]{2})", r"\\u00$2")):
-        json = F.regexp_replace(json, r"(?<!\\)((?:\\\\)*)" + pattern, "$1" + replacement)
+        json = F.regexp_replace(json, r"(?<!\\)((?:\\\\)*+)" + pattern, "$1" + replacement)
     decoded = F.from_json(F.concat(F.lit('["'), json, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})[0]
     plain = F.regexp_replace(item, r"""\\(['"\\])""", "$1")
     return F.when(item.contains("\\"), F.coalesce(decoded, plain)).otherwise(item)

@@ -32,6 +32,7 @@ from trackscope.config import (
     YEAR_MAX,
     YEAR_MIN,
 )
+from trackscope.functions.dates import release_year
 from trackscope.session import materialize
 from trackscope.functions.text import (
     normalize_list_string,
@@ -50,8 +51,6 @@ EXPORT_NUMERIC_COLUMNS = (
     "mode",
 ) + FEATURES + ("popularity",)
 
-CLEAN_COLUMNS = CANONICAL_COLUMNS + ("id", "line_no")
-
 DEFAULT_BOUNDS = {
     **{c: (0.0, 1.0) for c in UNIT_FEATURES},
     "loudness": LOUDNESS_BOUNDS,
@@ -92,7 +91,8 @@ def prepare_history(
 ) -> DataFrame:
     """The historical export in the canonical layout, typed but not cleaned.
 
-    Year comes from the table's year column (integral values only). Text
+    Year comes from the table's year column (integral values only), or from
+    the release date where there is no such column. Text
     stays as delivered except that missing tokens become null. Nothing is
     filled, clipped or deduplicated; ``line_no`` identifies the line.
     """
@@ -101,7 +101,7 @@ def prepare_history(
         null_if_missing("artists", tokens).alias("artists"),
         null_if_missing("name", tokens).alias("name"),
         *[parse_number(c).alias(c) for c in numeric],
-        parse_integral_year("year").alias("year"),
+        delivered_year(raw, tokens).alias("year"),
         "line_no",
     )
     return filter_year_range(typed, start_year, end_year).select(*CANONICAL_COLUMNS, "line_no")
@@ -219,9 +219,24 @@ def replace_out_of_range(df: DataFrame, bounds: dict[str, tuple[float, float]],
     return joined.withColumns(out).select(*df.columns)
 
 
+def delivered_year(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The year of each row: its ``year`` if the table has such a column, else that of its ``release_date``.
+
+    A table with neither column is an error.
+    """
+    if "year" in raw.columns:
+        typed = raw.schema["year"].dataType.typeName() != "string"
+        return F.col("year").try_cast("int") if typed else parse_integral_year(null_if_missing("year", tokens))
+    if "release_date" in raw.columns:
+        return release_year(null_if_missing("release_date", tokens))
+    raise ValueError("the table has neither a year nor a release_date column")
+
+
 def clean_tracks(
     raw: DataFrame,
     *,
+    order_col: str = "line_no",
+    keep: Sequence[str] = ("id", "line_no"),
     year_min: int = YEAR_MIN,
     year_max: int = YEAR_MAX,
     recent_start: int = RECENT_START,
@@ -235,29 +250,43 @@ def clean_tracks(
     """The clean study table, one row per kept track.
 
     Steps, in order: null the missing tokens; read the year (integral,
-    ``year_min``..``year_max``); keep the lowest ``line_no`` per
-    ``(artists, name, year)`` as delivered; fill and strip names; normalise
+    ``year_min``..``year_max``), or that of the release date where the table
+    has no year column; keep the lowest ``order_col`` per
+    ``(artists, name, year)`` as delivered, or, where one of these columns is
+    absent, one of the rows that are equal throughout; fill and strip names; normalise
     artist lists; parse numbers; fill historical (year < ``recent_start``)
     gaps in the features and duration with the historical median, else the
     overall one, else 0; drop rows still incomplete; clip; replace historical
     tempo and duration outliers by the historical median of the current
-    values; fill historical popularity with its median and clip it.
+    values; fill historical popularity with its median and clip it. The
+    columns in ``keep`` are passed through. Columns may be text or typed
+    already.
     """
     bounds = DEFAULT_BOUNDS if bounds is None else bounds
     fill_cols = tuple(features) + ("duration_ms",)
+    natural_key = ("artists", "name", "year")
+    has_key = set(natural_key) <= set(raw.columns)
+    delivered = raw if has_key else raw.dropDuplicates()
+
+    def text(c: str) -> Column:
+        return (null_if_missing(c, tokens) if c in raw.columns else F.lit(None).cast("string")).alias(c)
+
+    def number(c: str) -> Column:
+        typed = raw.schema[c].dataType.typeName() != "string"
+        return (F.nanvl(F.col(c).cast("double"), F.lit(None)) if typed else parse_number(c)).alias(c)
+
     typed = filter_year_range(
-        raw.select(
-            "line_no",
-            "id",
-            null_if_missing("artists", tokens).alias("artists"),
-            null_if_missing("name", tokens).alias("name"),
-            parse_integral_year(null_if_missing("year", tokens)).alias("year"),
-            *[parse_number(c).alias(c) for c in fill_cols + ("popularity",)],
+        delivered.select(
+            *dict.fromkeys([order_col, *keep]),
+            text("artists"),
+            text("name"),
+            delivered_year(raw, tokens).alias("year"),
+            *[number(c) for c in fill_cols + ("popularity",)],
         ),
         year_min,
         year_max,
     )
-    deduped = dedup_keep_first(typed, ["artists", "name", "year"], "line_no")
+    deduped = dedup_keep_first(typed, natural_key, order_col) if has_key else typed
     texts = deduped.withColumns(
         {
             "name": strip_ws(F.coalesce(F.col("name"), F.lit("Unknown"))),
@@ -294,9 +323,37 @@ def clean_tracks(
             "popularity": F.when(pop < lo, F.lit(lo)).when(pop > hi, F.lit(hi)).otherwise(pop),
         }
     )
-    return replaced.select(*CLEAN_COLUMNS)
+    return replaced.select(*CANONICAL_COLUMNS, *keep)
 
 
 def canonical_from_clean(clean: DataFrame) -> DataFrame:
     """Project a clean table onto the canonical 14 columns."""
     return clean.select(*CANONICAL_COLUMNS)
+
+
+def cleaning_audit(raw: DataFrame, columns: Sequence[str] = FEATURES + ("duration_ms", "popularity"), id_col: str = "line_no") -> DataFrame:
+    """Every value of the clean table that differs from the number delivered for it, and why.
+
+    ``imputed`` values stand where no number was delivered, ``replaced``
+    ones for a tempo or duration out of bounds, ``clipped`` ones for any
+    other value out of bounds. The delivered text travels with its line
+    through the cleaning, so nothing is joined.
+    """
+    marked = raw.withColumn("_delivered", F.struct(*columns))
+    table = clean_tracks(marked, keep=(id_col, "_delivered"))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column"), F.col(f"_delivered.{c}").alias("delivered"), F.col(c).alias("clean"),
+                F.lit("replaced" if c in ("tempo", "duration_ms") else "clipped").alias("action"),
+            )
+            for c in columns
+        ]
+    )
+    number = parse_number("delivered")
+    return (
+        table.select(id_col, F.explode(cells).alias("_c"))
+        .select(id_col, "_c.*")
+        .where(F.col("clean").isNotNull() & ~number.eqNullSafe(F.col("clean")))
+        .withColumn("action", F.when(number.isNull(), F.lit("imputed")).otherwise(F.col("action")))
+    )

@@ -125,11 +125,12 @@ def candidate_ids(payloads: DataFrame) -> DataFrame:
     return payloads.where(has_id()).select("id").distinct()
 
 
-def rank_by_popularity(candidates: DataFrame, limit: int | None = None) -> DataFrame:
+def rank_by_popularity(candidates: DataFrame, limit: int | None = None, ties: Sequence[Column] = ()) -> DataFrame:
     """Rank per search year by popularity descending (null as 0), ties by first_seq.
 
     With a ``limit`` the rank filter is planned as a window group limit, so
-    only each partition's top rows of a year are shuffled. Without one, the
+    only each partition's top rows of a year are shuffled; ``ties`` may then
+    name orderings that come before first_seq. Without one, the
     rank is the number of candidates with higher popularity in the year (a
     small table per year and popularity value) plus the position by arrival
     within the same popularity, from bucketed prefix sums; a year never sits
@@ -137,7 +138,7 @@ def rank_by_popularity(candidates: DataFrame, limit: int | None = None) -> DataF
     """
     pop = F.coalesce(F.col("popularity"), F.lit(0))
     if limit:
-        order = Window.partitionBy("search_year").orderBy(F.desc(pop), F.asc("first_seq"))
+        order = Window.partitionBy("search_year").orderBy(F.desc(pop), *ties, F.asc("first_seq"))
         ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
         return ranked.where(F.col("rank") <= limit)
     keyed = candidates.withColumn("_pop", pop)
@@ -167,12 +168,16 @@ def hydrate_records(
     details: DataFrame,
     max_candidates: int | None = 250,
     values: Sequence[str] = RECORD_COLUMNS,
+    top: int | None = None,
 ) -> DataFrame:
     """Replace candidates of years lacking popularity by their detail records, then re-rank.
 
     A year needs hydration when any candidate's popularity is null; it keeps
     its ``max_candidates`` earliest candidates (all for None), each replaced as
     a whole by its latest detail record when there is one. Other years are unchanged.
+
+    With ``top`` only that many of each year are returned, and candidates of
+    equal popularity are ordered by the one they had before, then by arrival.
     """
     # One flag per search year: bounded by the calendar.
     needs = candidates.groupBy("search_year").agg(F.bool_or(F.col("popularity").isNull()).alias("_needs"))
@@ -189,11 +194,14 @@ def hydrate_records(
         "search_year", "id", "first_seq", "seq",
         *[F.when(found, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) for c in values],
         found.alias("hydrated"),
+        F.col("popularity").alias("_before"),
     )
     untouched = flagged.where(~F.col("_needs")).select(
-        "search_year", "id", "first_seq", "seq", *values, F.lit(False).alias("hydrated")
+        "search_year", "id", "first_seq", "seq", *values, F.lit(False).alias("hydrated"), F.col("popularity").alias("_before")
     )
-    return rank_by_popularity(hydrated.unionByName(untouched))
+    every = hydrated.unionByName(untouched)
+    before = F.desc(F.coalesce(F.col("_before"), F.lit(0)))
+    return (rank_by_popularity(every, top, [before]) if top else rank_by_popularity(every)).drop("_before")
 
 
 def enrich_inner(payloads: DataFrame, audio: DataFrame, n: int = 50) -> DataFrame:

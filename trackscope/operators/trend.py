@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, SIGNIFICANCE
-from trackscope.functions.stats import t_two_sided_p
+from trackscope.functions.stats import normal_two_sided_p, t_two_sided_p
 from trackscope.operators.profile import unpivot_wide
 
 
@@ -118,3 +118,30 @@ def trend_band(period_stats: DataFrame, trend: DataFrame, features: Sequence[str
         (F.col("mean") + F.col("std")).alias("upper"),
         (F.col("intercept") + F.col("slope") * F.col("period_start")).alias("fitted"),
     )
+
+
+def monotone_trend(yearly: DataFrame, digits: int = 9) -> DataFrame:
+    """Mann-Kendall test and median slope of each feature's (year, mean), the means rounded to ``digits`` decimals first.
+
+    ``s`` counts the pairs of years that rise less those that fall; its
+    variance allows for equal means. ``slope`` is the median over all pairs
+    of the change per year. A feature with fewer than two years has no
+    slope, z or p-value. Pairs are of years, not of tracks.
+    """
+    long = yearly.select("feature", "year", F.round("mean", digits).alias("mean"))
+    years = long.groupBy("feature").agg(F.count("mean").alias("n"))
+    known = long.where(F.col("mean").isNotNull())
+    ties = known.groupBy("feature", "mean").count().groupBy("feature").agg(F.expr("sum(count * (count - 1) * (2 * count + 5))").alias("ties"))
+    later = known.select("feature", F.col("year").alias("later"), F.col("mean").alias("then"))
+    change = F.col("then") - F.col("mean")
+    pairs = known.join(later, "feature").where("later > year").groupBy("feature").agg(
+        F.sum(F.signum(change)).cast("bigint").alias("s"), F.median(change / (F.col("later") - F.col("year"))).alias("slope")
+    )
+    n, s = F.col("n"), F.coalesce("s", F.lit(0)).cast("bigint")
+    spread = F.sqrt((n * (n - 1) * (2 * n + 5) - F.col("ties")) / 18.0)
+    z = F.when(n >= 2, F.when(s == 0, F.lit(0.0)).otherwise((s - F.signum(s)) / spread))
+    p = F.when(n >= 2, normal_two_sided_p(F.abs(z)))
+    direction = F.when((p < SIGNIFICANCE) & (s > 0), "increasing").when((p < SIGNIFICANCE) & (s < 0), "decreasing").otherwise("none")
+    return years.join(ties, "feature", "left").join(pairs, "feature", "left").select(
+        "feature", n.cast("int").alias("years"), s.alias("s"), z.alias("z"), p.alias("p_value"), "slope", direction.alias("trend_direction")
+    )

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import artists, profile, sampling
+from trackscope.operators.payloads import latest_by_id
 from trackscope.plans.tables import catalog, clean, clean_shared
 from trackscope.sources import files
+from trackscope.sources.tables import read_table
 
 
 def period_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,3 +98,14 @@ def explode_id_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def artist_year_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracks and share of the year per credited artist."""
     return artists.artist_year_activity(clean(spark, base_dir))
+
+
+def genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks, share and mean sound of each artist genre per five-year period."""
+    latest = latest_by_id(read_table(spark, base_dir, "artist_payloads"), ("fetched_at", "seq"), ("genres",))
+    return artists.genre_profile(clean(spark, base_dir, keep=("line_no", "id_artists")), latest)
+
+
+def feature_drift_by_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sound of each artist's tracks moves across periods, compared with the whole catalogue."""
+    return artists.feature_drift(clean_shared(spark, base_dir))

@@ -136,3 +136,8 @@ def fill_trim_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_by_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean track's era: ``pre`` before 2010, ``post`` from 2010."""
     return periods.add_era(clean(spark, base_dir)).select("line_no", "year", "era")
+
+
+def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value of the clean table that was imputed, clipped or replaced, with the text delivered for it."""
+    return cleaning.cleaning_audit(catalog(spark, base_dir))

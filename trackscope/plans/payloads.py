@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.config import AUDIO_COLUMNS, CANONICAL_COLUMNS, FEATURES, RECENT_START, YEAR_MAX
-from trackscope.functions.dates import release_year
+from trackscope.functions.dates import release_year, year_from_prefix
 from trackscope.functions.text import join_names, to_list_literal as list_literal
-from trackscope.operators import cleaning, payloads as ops
+from trackscope.operators import cleaning, payloads as ops, versions
+from trackscope.operators.profile import table_summary
 from trackscope.operators.sampling import modal_group_size
-from trackscope.plans.tables import history
+from trackscope.operators.similar import nearest_rows
+from trackscope.plans.tables import clean, history
 from trackscope.sources import files
 from trackscope.sources.landed import scan_landed, typed_records
 from trackscope.sources.tables import read_table, table_path
@@ -124,7 +126,7 @@ def build_recent(
     base_dir: str,
     top_n: int = 50,
     max_hydrate: int | None = None,
-    provider: str = "primary",
+    provider: str = "auto",
     output_dir: str | None = None,
 ) -> DataFrame:
     """The raw recent track table built from landed records in one plan for all years.
@@ -132,14 +134,16 @@ def build_recent(
     Per search year: keep results released that year, deduplicate by id (last
     values at the first position), hydrate all candidates of years lacking popularity, keep the
     top ``top_n``, attach audio features from one provider (tracks without
-    features kept), and flatten. With ``output_dir`` the track table and the
+    features kept), and flatten. The provider is ``primary``, ``fallback``,
+    or with ``auto`` the primary one unless its table is missing. With ``output_dir`` the track table and the
     artist table are written.
     """
     payloads = _t(spark, base_dir, "track_payloads")
     released = ops.filter_release_year(payloads)
     cands = ops.dedup_candidates_last(released, ops.RECORD_COLUMNS)
-    ranked = ops.hydrate_records(cands, _t(spark, base_dir, "track_details"), max_hydrate)
-    chosen = ranked.where(F.col("rank") <= top_n)
+    chosen = ops.hydrate_records(cands, _t(spark, base_dir, "track_details"), max_hydrate, top=top_n)
+    if provider == "auto":
+        provider = "primary" if files.path_exists(spark, table_path(base_dir, "audio_features")) else "fallback"
     if provider == "primary":
         records = ops.primary_features(_t(spark, base_dir, "audio_features"))
     else:
@@ -164,6 +168,46 @@ def build_recent(
     return tracks
 
 
+def study_stack(hist: DataFrame, recent: DataFrame | None) -> DataFrame:
+    """Prepared history and recent tracks as one table, each row with its ``source``, ``source_row`` and place in the stack.
+
+    History comes first, by line; recent tracks follow by search year and rank.
+    """
+    place = "struct<side: int, first: bigint, second: int>"
+    lines = hist.select(
+        F.lit("history").alias("source"), F.col("line_no").cast("string").alias("source_row"),
+        F.struct(F.lit(0), "line_no", F.lit(0)).cast(place).alias("place"), *CANONICAL_COLUMNS,
+    )
+    if recent is None:
+        return lines
+    tracks = recent.withColumn("year", year_from_prefix("release_date")).select(
+        F.lit("recent").alias("source"), F.concat_ws("/", "search_year", "id").alias("source_row"),
+        F.struct(F.lit(1), "search_year", "rank").cast(place).alias("place"),
+        *[F.col(c).cast(t).alias(c) for c, t in hist.select(*CANONICAL_COLUMNS).dtypes],
+    )
+    return lines.unionByName(tracks)
+
+
+def unified_study_table(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The study's final table: history up to 2020 and the recent top tracks, cleaned as one.
+
+    Of rows with the same delivered artists, name and year the first one in
+    the stack stays, so history wins over a recent track. Without landed
+    search results the table is the cleaned history. With ``output_dir`` the
+    stack, the clean table and its summary are written there.
+    """
+    landed = files.path_exists(spark, table_path(base_dir, "track_payloads"))
+    stack = study_stack(history(spark, base_dir), build_recent(spark, base_dir) if landed else None)
+    if output_dir:
+        stack = files.write_table(stack, output_dir, "merged_tracks")
+    table = cleaning.clean_tracks(stack, order_col="place", keep=("source", "source_row"))
+    table = table.select("source", "source_row", *CANONICAL_COLUMNS)
+    if output_dir:
+        table = files.write_table(table, output_dir, "study_table")
+        files.write_table(table_summary(table), output_dir, "study_table_summary")
+    return table
+
+
 def merge_and_clean(spark: SparkSession, base_dir: str, tracks_per_year: int | None = None) -> DataFrame:
     """History of 1980-2020 merged with the recent top tracks, deduplicated and gap-filled.
 
@@ -249,3 +293,18 @@ def json_payload_scan(spark: SparkSession, base_dir: str, kind: str = "tracks")
     """Landed records of one kind parsed into their typed payload columns."""
     records, _ = scan_landed(_t(spark, base_dir, "landed_files"))
     return typed_records(records, kind)
+
+
+def track_versions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which values each recent track's record held from when to when, over all its fetches.
+
+    With ``output_dir`` the history written there is brought up to date with
+    the fetches it does not hold yet.
+    """
+    log = versions.fetches(_t(spark, base_dir, "track_payloads"), 0).unionByName(versions.fetches(_t(spark, base_dir, "track_details"), 1))
+    return versions.update_history(log, output_dir) if output_dir else versions.versions(log)
+
+
+def similar_tracks(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each recent track the ``k`` tracks of the clean table that sound most alike."""
+    return nearest_rows(enrich_features(spark, base_dir), clean(spark, base_dir), k)

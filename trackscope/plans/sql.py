@@ -22,6 +22,8 @@ _ON_CLEAN = (
     "box_stats",
     "artist_year_activity",
     "split_by_cutoff",
+    "genre_profile",
+    "feature_drift_by_artist",
 )
 # Statements that read the typed export (1980-2025) as ``typed_tracks``.
 _ON_TYPED = (
@@ -53,6 +55,7 @@ _ON_RAW = (
     "top_n_per_year",
     "join_artist_names",
     "to_list_literal",
+    "track_versions",
 )
 
 

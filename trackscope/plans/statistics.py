@@ -233,3 +233,8 @@ def csv_sink(spark: SparkSession, base_dir: str, output_dir: str | None = None)
     files.write_csv(wide.coalesce(1), path)
     back = files.csv_scan(spark, path)
     return back.select("feature", *[F.col(f).cast("double").alias(f) for f in FEATURES])
+
+
+def monotone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each feature rises or falls over the years, without assuming a straight line."""
+    return trend.monotone_trend(profile.yearly_means(clean(spark, base_dir), FEATURES))

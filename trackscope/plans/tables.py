@@ -6,6 +6,8 @@ needs with Spark, so the work of every job grows with its input tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.config import YEAR_MAX, YEAR_MIN
@@ -19,9 +21,9 @@ def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_small_scan(read_table(spark, base_dir, "catalog_tracks"))
 
 
-def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean study table built from the historical export."""
-    return cleaning.clean_tracks(catalog(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, keep: Sequence[str] = ("id", "line_no")) -> DataFrame:
+    """The clean study table built from the historical export, with the delivered columns in ``keep``."""
+    return cleaning.clean_tracks(catalog(spark, base_dir), keep=keep)
 
 
 def history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
 
 def optional_source(spark: SparkSession, path: str | None, like: DataFrame, reader=csv_scan) -> DataFrame:
     """Read a second source; a missing or empty path gives an empty table shaped like ``like``."""
-    if not path or not _exists(spark, path):
+    if not path or not path_exists(spark, path):
         return like.limit(0)
     df = reader(spark, path)
     if not df.columns:
@@ -44,7 +44,8 @@ def optional_source(spark: SparkSession, path: str | None, like: DataFrame, read
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
