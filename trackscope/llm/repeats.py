@@ -282,6 +282,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     n, size = shards.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     bits = max(0, math.ceil(math.log2(max(1, size) / BUCKET_BYTES)))
     tasks = max(1, min(n, 100_000))
+    buckets = min(1 << bits, 100_000)  # given by number, so that little data with much work isn't merged into few tasks
     common = _common_grams(shards, folder)
 
     def name_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,7 +305,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys = [np.cumsum(_unpack(k, np.uint32), dtype=np.uint32) for k in rows.column("keys").to_pylist()]
         merged = np.sort(np.concatenate(keys))
         shared = np.unique(merged[1:][merged[1:] == merged[:-1]])
-        own = [_pack(np.unique(k[np.isin(k, shared)])) for k in keys]
+        padded = np.append(shared, np.uint32(0))
+        own = [_pack(np.unique(k[(padded[np.searchsorted(shared, k)] == k) & (len(shared) > 0)])) for k in keys]
         return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "keys": pa.array(own, pa.binary())})
 
     def cut_samples(rows: pa.Table) -> pa.Table:
@@ -383,9 +385,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.table({"doc_id": ids, "n_bytes": np.diff(bounds), "spans": pa.ListArray.from_arrays(pa.array(each, pa.int32()), spans), "kept": pa.array(kept, pa.binary())})
 
     named = shards.select("shard").repartition(tasks, "shard").mapInArrow(name_samples, "bucket long, shard long, keys binary")
-    shared = named.groupBy("bucket").applyInArrow(find_shared, "shard long, bucket long, keys binary")
+    shared = named.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(find_shared, "shard long, bucket long, keys binary")
     cut = shared.repartition(tasks, "shard").groupBy("shard").applyInArrow(cut_samples, "bucket long, shard long, starts binary, counts binary, backs binary, docs binary, text binary")
-    repeats = cut.groupBy("bucket").applyInArrow(compare, "shard long, starts binary, counts binary")
+    repeats = cut.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(compare, "shard long, starts binary, counts binary")
     every = repeats.unionByName(shards.select("shard"), allowMissingColumns=True).repartition(tasks, "shard")
     return every.groupBy("shard").applyInArrow(take_out, "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
 
