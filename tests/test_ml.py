@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trackscope.ml import clustering as cl
 from trackscope.ml import regression as reg
 from trackscope.ml.shap import Tree, explain, tree_shap
+from trackscope.ml.trees import grow
 from trackscope.operators.sampling import stratified_sample
 
 
@@ -140,30 +141,65 @@ def test_tree_shap_matches_brute_force():
     assert tree.expected() + got.sum() == pytest.approx(tree.predict(x))
 
 
-def test_forest_loads_from_its_folder(spark, tmp_path):
-    rows = [(i, float(i % 7), float(i)) for i in range(60)]
-    df = spark.createDataFrame(rows, "line_no bigint, a double, popularity double")
-    small = {"numTrees": 3, "maxDepth": 3, "chunk": 1}
+def brute_tree(x, y, w, rows, depth, min_rows):
+    """The best split of the rows, tried one by one, and so on below it."""
+    def error(i):
+        return (w[i] * (y[i] - np.average(y[i], weights=w[i])) ** 2).sum()
+
+    best = (1e-9, None)
+    for f in range(x.shape[1]) if depth else ():
+        values = np.unique(x[rows, f])
+        for low, high in zip(values, values[1:]):
+            left, right = rows[x[rows, f] <= low], rows[x[rows, f] > low]
+            if min(len(left), len(right)) >= min_rows:
+                drop = error(rows) - error(left) - error(right)
+                if drop > best[0] + 1e-9:
+                    best = (drop, (left, right))
+    if best[1] is None:
+        return {int(i): np.average(y[rows], weights=w[rows]) for i in rows}
+    return {k: v for part in best[1] for k, v in brute_tree(x, y, w, part, depth - 1, min_rows).items()}
+
+
+@pytest.mark.parametrize("depth,min_rows,mean", [(3, 1, 0), (99, 2, 1e6), (99, 1, 0), (2, 5, 50)])
+def test_grown_trees_equal_brute_force(depth, min_rows, mean):
+    rng = np.random.default_rng(depth + min_rows)
+    for n in (1, 2, 7, 60):
+        x, y, w = rng.normal(size=(n, 3)), mean + 10 * rng.normal(size=n), rng.integers(0, 3, n)
+        x[:, 2], w[0] = 1.0, 1
+        tree = grow(x, y, np.argsort(x, axis=0, kind="stable").T, w, depth, min_rows)
+        want = brute_tree(x, y, w, np.flatnonzero(w), depth, min_rows)
+        assert tree.predict(x)[list(want)] == pytest.approx(list(want.values()))
+
+
+def test_forest_learns_and_loads_from_its_folder(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = [(i, float(a), float(b), float(10 * (a > 0.5) + b + rng.normal() / 10)) for i, (a, b) in enumerate(rng.random((400, 2)))]
+    df = spark.createDataFrame(rows, "line_no bigint, a double, b double, popularity double")
+    train, held = df.where("line_no < 300"), df.where("line_no >= 300")
     path = str(tmp_path / "forest")
-    reg.ChunkedForest.fit(df, ["a"], forest=small).save(path)
-    model = reg.ChunkedForest.fit(df, ["a"], forest={**small, "numTrees": 2})
-    model.save(path)  # fewer chunks than before
-    want = {r.line_no: r.prediction for r in model.transform(df).collect()}
-    loaded = reg.ChunkedForest.load(path)
-    assert loaded.sizes == [1, 1]
-    assert {r.line_no: r.prediction for r in loaded.transform(df).collect()} == pytest.approx(want)
+    reg.save_model(reg.fit("random_forest", train, ["a", "b"], trees=30), path)
+    model = reg.fit("random_forest", train, ["a", "b"], trees=20)
+    loaded = reg.save_model(model, path)  # fewer trees than before
+    assert len(loaded.trees) == 20
+    want = {r.line_no: r.prediction for r in model.transform(held).collect()}
+    assert {r.line_no: r.prediction for r in loaded.transform(held).collect()} == want
+    assert np.mean([abs(want[i] - y) for i, _, _, y in rows[300:]]) < 0.3
+    names, parts = zip(*reg.feature_importance(model, ["a", "b"]))
+    assert names == ("a", "b") and parts[0] > 0.9 and sum(parts) == pytest.approx(1)
+    sampled = reg.fit("random_forest", train, ["a", "b"], trees=2, sample_rows=100)
+    assert 40 < sampled.trees[0].cover[0] < 160
 
 
 def test_boosting_approaches_group_means(spark, tmp_path):
     # Two values of one feature: every stage closes a tenth of the gap that is left to each group's mean.
     rows = [(i, float(i % 2), 3.0, 10.0 + 20.0 * (i % 2) + i // 30) for i in range(60)]
     df = spark.createDataFrame(rows, "line_no bigint, a double, b double, popularity double")
-    model = reg.fit("gradient_boosting", df, features=["a", "b"], boosting={"maxIter": 5})
+    model = reg.fit("gradient_boosting", df, features=["a", "b"], stages=5)
     want = {0.0: 20.5 - 10 * (1 - 0.9**5), 1.0: 20.5 + 10 * (1 - 0.9**5)}
     for fitted in (model, reg.save_model(model, str(tmp_path / "boosted"))):
         assert {r.a: r.prediction for r in fitted.transform(df).collect()} == pytest.approx(want)
     assert reg.feature_importance(model, ["a", "b"]) == [("a", 1.0), ("b", 0.0)]
-    explained = explain(df.limit(2), model, ["a", "b"], str(tmp_path / "trees")).collect()
+    explained = explain(df.limit(2), model, ["a", "b"]).collect()
     for a, line in ((0.0, 0), (1.0, 1)):
         own = [r for r in explained if r.line_no == line]
         assert own[0].base + sum(r.shap for r in own) == pytest.approx(want[a])
