@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trackscope.llm import chat, fingerprints, licenses, mixture, near_duplicates, neighbours, packing, quality, token_files, warc
 from trackscope.llm.jobs import tokenizer_path
@@ -144,6 +145,16 @@ def test_mix_meets_every_target(docs, empty, monkeypatch):
     assert mixture.take_mix(docs).columns == docs.columns
 
 
+def test_many_token_files_are_read_by_many_tasks(spark, docs, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 500)
+    folder = fresh_folder(spark, "token-test")
+    files = token_files.write_token_files(docs, folder, tokenizer_path(), end_id=2)
+    rows = token_files.read_token_files(files, folder)
+    assert files.count() > 10
+    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+    assert rows.count() == docs.count()
+
+
 def test_token_files_hold_every_id(spark, docs, empty, encode):
     folder = fresh_folder(spark, "token-test")
     files = token_files.write_token_files(docs, folder, tokenizer_path(), end_id=2)
@@ -240,6 +251,49 @@ def test_gpl_notices_differ_by_version_and_name(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == {0: "gpl-3"} | dict.fromkeys(range(1, 6), "")
 
 
+def test_licences_that_begin_alike(spark):
+    granted = "Permission is hereby granted, free of charge, to any person"
+    texts = {
+        "mit": f"{granted} obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        "ofl-1": f"{granted} obtaining a copy of the Font Software, to use, study, copy, merge, embed, modify, redistribute, and sell modified copies",
+        "bsl-1": f"{granted} or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\")",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "": f"{granted} who asks, to copy this software and its documentation",
+    }
+    rows = list(texts.items())
+    table = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()} == {label: label for label in texts}
+    for label, text in rows:  # alone, each is labelled as among others
+        assert licenses.scan_licenses(spark.createDataFrame([(label, text)], "doc_id string, text string")).first().labels == label
+
+
+def test_license_scan_equals_trying_every_place(spark):
+    rng = random.Random(12)
+    patterns = [(label, p.split(), [p.split()]) for label, p in licenses.PHRASES] + [(n[0], n[1].split(), [k.split() for k in n[2:]]) for n in licenses.NOTICES]
+    texts = []
+    for _ in range(300):
+        words = []
+        for _ in range(rng.randrange(5)):
+            part = list(rng.choice(patterns)[1])
+            for _ in range(rng.randrange(4)):
+                part[rng.randrange(len(part))] = rng.choice(["software", "license", "x", "version"])
+            words += part[rng.choice([0, 0, 1]) :] + ["and"] * rng.randrange(2)
+        texts.append(words)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in licenses.scan_licenses(table).collect():
+        words, base, every = texts[r.doc_id], [], [("", 0.0)]
+        for number, (label, pattern, keys) in enumerate(patterns):
+            places = [next(i for i in range(len(pattern)) if pattern[i : i + len(k)] == k) for k in keys]
+            for start in range(len(words)):
+                share = sum(a == b for a, b in zip(words[start:], pattern)) / len(pattern)
+                if share >= 0.6 and all(words[start + at : start + at + len(k)] == k for at, k in zip(places, keys)):
+                    every.append((label, share))
+                    base += [(start, label)] if number < len(licenses.PHRASES) else []
+        assert (r.n_base, r.first_word, r.last_word) == (len(base), min(base, default=[None])[0], max(base, default=[None])[0])
+        assert r.labels == ",".join(sorted({x for x, _ in every} - {""})) and r.score == pytest.approx(max(s for _, s in every))
+
+
 def test_fingerprints_estimate_generalised_jaccard():
     rng = random.Random(6)
     errors = []

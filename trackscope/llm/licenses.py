@@ -1,14 +1,17 @@
-"""Licence notices in whole texts, found through a positional index of rare words.
-
-Every phrase and notice is looked up by the words of it that the fewest
-documents hold. Such a word's place in a text, less its place in the notice,
-says where the notice would begin; there its other rare words, its mandatory
-key phrases and the share of all its words that agree are checked. A text is
-read once, and only places with a rare word cost more than a look.
+"""Licence notices in whole texts, found through a positional index of telling words.
+
+The index holds the words of every phrase and notice with their places, and
+how many of these texts hold each word. Of a document only the patterns stay
+open whose mandatory key phrases it has all words for. The most telling of
+these words are looked up in it: their places, less those in the notice, must
+agree on where the notice begins. There the key phrases and the share of all
+words that agree are checked. What one document is labelled never depends on
+others.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +25,21 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# Opening words of public licence notices: label, notice, mandatory key phrases.
+# Opening sentences of public licences and their notices: label, words, mandatory key phrases.
 NOTICES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction", "copy of this software and associated documentation files"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "accompanying documentation covered by this license"),
+    ("ofl-1", "permission is hereby granted free of charge to any person obtaining a copy of the font software to use study copy merge embed modify redistribute and sell", "copy of the font software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "for any purpose with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", "for any purpose with or without fee is hereby granted"),
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-3", "gnu general public license as published by the free software foundation either version 3", "gnu general public license", "version 3"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
 )
-RARE_WORDS = 3  # of each notice
+LOOKED_UP = 3  # telling words of each open pattern
 LEAST_SHARE = 0.6
 
 
@@ -40,11 +47,8 @@ LEAST_SHARE = 0.6
 class Pattern:
     label: str
     words: tuple[str, ...]
-    keys: tuple[tuple[str, ...], ...]  # runs of words that must stand in their places, all words for a phrase
-    rare: tuple[int, ...]  # places of the words to look up, rarest first
-
-    def place(self, key: tuple[str, ...]) -> int:
-        return next(i for i in range(len(self.words)) if self.words[i : i + len(key)] == key)
+    keys: tuple[tuple[int, tuple[str, ...]], ...]  # phrases that must stand in their places; all words for a base phrase
+    telling: tuple[int, ...]  # places of the key phrases' words, those in the fewest patterns first
 
 
 def words_of(text: Column) -> Column:
@@ -53,37 +57,33 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
 
 
-def index(docs: DataFrame, text_col: str = "text") -> list[Pattern]:
-    """The phrases, then the notices, with their rarest words by the number of documents that hold them."""
-    texts = [(label, p, p) for label, p in PHRASES] + list(NOTICES)
-    vocabulary = sorted({w for _, text, *_ in texts for w in text.split()})
-    held = F.array_intersect(words_of(F.col(text_col)), F.array(*map(F.lit, vocabulary)))
-    counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+def index() -> list[Pattern]:
+    """The phrases, then the notices, with the places of their telling words."""
+    texts = [(label, phrase, phrase) for label, phrase in PHRASES] + list(NOTICES)
+    holding = Counter(w for text in {t[1] for t in texts} for w in set(text.split()))
     out = []
-    for k, (label, text, *keys) in enumerate(texts):
+    for label, text, *phrases in texts:
         words = tuple(text.split())
-        by_count = sorted(range(len(words)), key=lambda i: (counts.get(words[i], 0), i))
-        out.append(Pattern(label, words, tuple(tuple(key.split()) for key in keys), tuple(by_count[: 1 if k < len(PHRASES) else RARE_WORDS])))
+        keys = [tuple(p.split()) for p in phrases]
+        keys = [(next(i for i in range(len(words)) if words[i : i + len(k)] == k), k) for k in keys]
+        places = sorted({at + i for at, k in keys for i in range(len(k))}, key=lambda i: (holding[words[i]], i))
+        out.append(Pattern(label, words, tuple(keys), tuple(places)))
     return out
 
 
-def _constants(patterns: list[Pattern]) -> tuple[Column, Column, list[str]]:
-    """The patterns as one constant array; the postings of each rare word as a constant map; the rare words."""
+def _constant(patterns: list[Pattern]) -> Column:
+    """The patterns as one constant array."""
     strings = lambda words: F.array(*map(F.lit, words))
     rows = [
         F.struct(
-            F.lit(p.label).alias("label"), strings(p.words).alias("words"),
-            F.array(*(F.struct(F.lit(p.place(key)).alias("at"), strings(key).alias("words")) for key in p.keys)).alias("keys"),
-            F.array(*(F.struct(F.lit(i).alias("at"), F.lit(p.words[i]).alias("word")) for i in p.rare)).alias("rare"),
+            F.lit(number).alias("number"), F.lit(p.label).alias("label"), strings(p.words).alias("words"),
+            strings(sorted({p.words[i] for i in p.telling})).alias("needed"),
+            F.array(*(F.struct(F.lit(at).alias("at"), strings(k).alias("words")) for at, k in p.keys)).alias("keys"),
+            F.array(*(F.struct(F.lit(i).alias("at"), F.lit(p.words[i]).alias("word")) for i in p.telling[:LOOKED_UP])).alias("telling"),
         )
-        for p in patterns
+        for number, p in enumerate(patterns)
     ]
-    postings: dict[str, list[Column]] = {}
-    for k, p in enumerate(patterns):
-        for i in p.rare:
-            postings.setdefault(p.words[i], []).append(F.struct(F.lit(k).alias("pattern"), F.lit(i).alias("at")))
-    pairs = [x for word, where in postings.items() for x in (F.lit(word), F.array(*where))]
-    return F.array(*rows), F.create_map(*pairs), list(postings)
+    return F.array(*rows)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,35 +91,43 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``n_base`` counts every place where a phrase stands, ``first_word`` and
     ``last_word`` are the smallest and largest of their first words (null
-    without any). ``labels`` adds those of notices that agree in at least two
-    rare words, the key phrases and 60 % of their words. ``score`` is the best
+    without any). ``labels`` adds those of notices whose key phrases stand
+    there whole and that agree in 60 % of their words. ``score`` is the best
     share of agreeing words, 1 for a phrase and 0 for none. Null and empty
     texts have no words; repeated rows and null ids stay as they are.
     """
-    patterns, postings, rare = _constants(index(docs, text_col))
+    known = index()
+    patterns = _constant(known)
+    vocabulary = F.array(*map(F.lit, sorted({p.words[i] for p in known for i in p.telling})))
     rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    seen = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i)))
-    rows = rows.select("doc_id", "words", F.size("words").cast("long").alias("n_words"), seen.alias("seen"))
+    rows = rows.select("doc_id", "words", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", vocabulary).alias("held"))
+    has_all = lambda p: F.size(F.array_except(p["needed"], "held")) == 0
+    rows = rows.select("doc_id", "words", "n_words", F.when(F.size("held") > 0, F.filter(patterns, has_all)).alias("open"))
 
-    # A candidate is a pattern and where it would begin, as one number.
-    begins = lambda i: F.transform(
-        postings[F.get("words", i)], lambda p: F.when(i >= p["at"], F.shiftleft(p["pattern"].cast("long"), 40) + i - p["at"])
-    )
-    candidates = F.array_distinct(F.array_compact(F.flatten(F.transform("seen", begins))))
-    rows = rows.select("doc_id", "words", "n_words", candidates.alias("candidates"))
+    # Where the most telling word of an open pattern stands, the pattern may begin.
+    first = F.transform("open", lambda p: p["telling"][0]["word"])
+    seen = F.transform("words", lambda w, i: F.when(F.array_contains("first", w), i))
+    rows = rows.select("doc_id", "words", "n_words", "open", first.alias("first"))
+    rows = rows.select("doc_id", "words", "n_words", "open", F.when(F.size("first") > 0, F.array_compact(seen)).alias("seen"))
+
+    def begins(p: Column) -> Column:
+        places = F.filter("seen", lambda i: (F.get("words", i) == p["telling"][0]["word"]) & (i >= p["telling"][0]["at"]))
+        starts = F.transform(places, lambda i: i - p["telling"][0]["at"])
+        agreed = F.filter(starts, lambda start: F.forall(p["telling"], lambda t: F.get("words", start + t["at"]).eqNullSafe(t["word"])))
+        return F.transform(agreed, lambda start: F.struct(p.alias("p"), start.alias("start")))
+
+    rows = rows.select("doc_id", "words", "n_words", F.flatten(F.transform("open", begins)).alias("candidates"))
 
     def checked(c: Column) -> Column:
-        number, start = F.shiftright(c, 40).cast("int"), c.bitwiseAND(F.lit((1 << 40) - 1)).cast("int")
-        p = F.get(patterns, number)
-        votes = F.size(F.filter(p["rare"], lambda r: F.get("words", start + r["at"]).eqNullSafe(r["word"])))
+        p, start = c["p"], c["start"]
         keys = F.forall(p["keys"], lambda k: F.slice("words", start + k["at"] + 1, F.size(k["words"])) == k["words"])
         agree = F.zip_with(F.slice("words", start + 1, F.size(p["words"])), p["words"], lambda a, b: a.eqNullSafe(b))
         share = F.size(F.filter(agree, lambda x: x)) / F.size(p["words"])
-        base = number < len(PHRASES)
-        holds = keys & (base | (votes >= 2))
-        return F.when(holds, F.struct(base.alias("base"), start.cast("long").alias("start"), p["label"].alias("label"), share.alias("share")))
+        base = p["number"] < len(PHRASES)
+        return F.when(keys, F.struct(base.alias("base"), start.cast("long").alias("start"), p["label"].alias("label"), share.alias("share")))
 
-    found = F.filter(F.array_compact(F.transform("candidates", checked)), lambda x: x["share"] >= LEAST_SHARE)
+    none = F.array().cast("array<struct<base: boolean, start: long, label: string, share: double>>")
+    found = F.coalesce(F.filter(F.array_compact(F.transform("candidates", checked)), lambda x: x["share"] >= LEAST_SHARE), none)
     rows = rows.select("doc_id", "n_words", found.alias("found"))
     rows = rows.withColumn("base", F.filter("found", lambda x: x["base"]))
     labels = lambda of: F.array_join(F.array_sort(F.array_distinct(of)), ",")

@@ -61,8 +61,8 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(data.reshape(width, len(data) // width).T).view(kind).ravel()
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write texts to files of about eight megabytes. A retried task writes new files, so listed ones never change."""
+def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Write texts to files of about ``most`` bytes. A retried task writes new files, so listed ones never change."""
     fs, base = open_store(folder)
     fs.create_dir(base, recursive=True)
     held, size = [], 0
@@ -77,10 +77,10 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
         at = 0
         for i, n in enumerate(lengths.tolist(), 1):
             size += n
-            if size >= SHARD_BYTES or i == batch.num_rows:
+            if size >= most or i == batch.num_rows:
                 held.append(batch.slice(at, i - at))
                 at = i
-            if size >= SHARD_BYTES:
+            if size >= most:
                 yield write()
                 held, size = [], 0
     if held:
@@ -276,13 +276,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    folder = fresh_folder(spark, "texts")
+    folder, most = fresh_folder(spark, "texts"), SHARD_BYTES
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    shards = materialize(rows.mapInArrow(lambda batches: _write_shards(batches, folder), "shard long, bytes long"), "shards")
+    shards = materialize(rows.mapInArrow(lambda batches: _write_shards(batches, folder, most), "shard long, bytes long"), "shards")
     n, size = shards.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     bits = max(0, math.ceil(math.log2(max(1, size) / BUCKET_BYTES)))
     tasks = max(1, min(n, 100_000))
-    buckets = min(1 << bits, 100_000)  # given by number, so that little data with much work isn't merged into few tasks
+    buckets = min(4 << bits, 100_000)  # given by number, so that little data with much work isn't merged into few tasks
     common = _common_grams(shards, folder)
 
     def name_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

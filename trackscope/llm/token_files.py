@@ -32,7 +32,7 @@ from trackscope.session import materialize, ship_package
 MAGIC = b"RPTOKEN1"
 SHARD_TOKENS = 1 << 22
 LEAST_COUNT = 16
-ROUNDS = 8
+LEAST_GAIN = 1e-3  # rounds go on while each replaces at least this share of the symbols
 _SLOT_BITS = 20
 
 
@@ -77,9 +77,7 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     lengths = np.ones(len(terminals), np.int64)
     # A file of up to 65,536 distinct symbols needs two bytes a symbol.
     room = (1 << 16) - len(terminals)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2 or room <= 0:
-            break
+    while len(symbols) > 1 and room > 0:
         pairs, hits, rule = _frequent_pairs(symbols, last, max(1, room // 3))
         if not len(hits):
             break
@@ -98,6 +96,8 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         right.append(b)
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
         room -= len(a)
+        if len(hits) < LEAST_GAIN * len(keep):
+            break
     tokens = np.concatenate([[0], np.cumsum(lengths[symbols])]) if len(symbols) else np.zeros(1, np.int64)
     none = np.zeros(0, np.int64)
     return {
@@ -224,5 +224,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 crc = [zlib.crc32(ids.tobytes()) for ids in f.documents()]
                 yield pd.DataFrame({"doc_id": f.doc_ids, "start": first + f.bounds[:-1], "n_tokens": np.diff(f.bounds), "ids_crc32": crc})
 
-    spread = placed.repartition(F.col("path"))
+    # Given a number, Spark keeps to it; else it would merge the short list of files into one task.
+    spread = placed.repartition(max(1, min(files.count(), 100_000)), "path")
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
