@@ -148,3 +148,18 @@ def test_monotone_trend(spark):
     assert math.isclose(found["falls"].z, z) and math.isclose(found["falls"].p_value, math.erfc(-z / math.sqrt(2)))
     assert (found["falls"].slope, found["falls"].trend_direction) == (-1.0, "decreasing")
     assert [tuple(found[f])[1:] for f in ("one", "none")] == [(1, 0, None, None, None, "none"), (0, 0, None, None, None, "none")]
+
+
+@pytest.mark.parametrize("most_sent", [10**6, 0])
+def test_ranks_of_a_column_that_is_half_zeros(spark, monkeypatch, most_sent):
+    from trackscope.operators import ranks
+
+    monkeypatch.setattr(ranks, "MOST_SENT", most_sent)
+    monkeypatch.setattr(ranks, "FREQUENT", 0.1)
+    rows = [(i, "ab"[i % 2], 0.0 if i % 4 < 2 else float(i % 50), float(-i)) for i in range(400)]
+    found = ranks.rank_columns(spark.createDataFrame(rows, "line_no long, scope string, x double, y double"), ["scope"], "line_no", ["x", "y"])
+    got = {r.line_no: (r.x, r.y) for r in found.collect()}
+    for line, scope, *values in rows:
+        for k, value in enumerate(values):
+            own = [r[2 + k] for r in rows if r[1] == scope]
+            assert got[line][k] == sum(v < value for v in own) + (own.count(value) + 1) / 2

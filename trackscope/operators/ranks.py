@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackscope.session import materialize
+
 
 def value_counts(long: DataFrame, groups: Sequence[str], value: str = "value", extra_counts: dict | None = None) -> DataFrame:
     """Rows per (groups, value), plus conditional counts from ``extra_counts`` {name: condition}."""
@@ -52,14 +54,35 @@ def average_ranks(counts: DataFrame, groups: Sequence[str], value: str = "value"
     )
 
 
+# Ranked values that are sent to all tasks at most, about 64 bytes each; more are joined by a shuffle.
+MOST_SENT = 1_000_000
+# A value that is joined by a shuffle is in less than this share of its scope's rows.
+FREQUENT = 0.001
+
+
 def rank_columns(df: DataFrame, scope: Sequence[str], key: str, features: Sequence[str]) -> DataFrame:
-    """Replace each feature by its average rank within the scope (rows must be complete)."""
+    """Replace each feature by its average rank within the scope (rows must be complete).
+
+    The ranks are a table of distinct values. While it is small enough to be
+    sent to all tasks, the rows take their ranks from it where they are.
+    Otherwise only the ranks of frequent values are sent, of which there can
+    be few, so that no value gathers many rows in one task.
+    """
     scope = list(scope)
-    long = df.select(
-        *scope,
-        key,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("_u"),
-    ).select(*scope, key, "_u.*")
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    long = df.select(*scope, key, F.explode(entries).alias("_u")).select(*scope, key, "_u.*")
     ranks = average_ranks(value_counts(long, scope + ["feature"]), scope + ["feature"])
-    joined = long.join(ranks.select(*scope, "feature", "value", "rank"), scope + ["feature", "value"])
-    return joined.groupBy(*scope, key).pivot("feature", list(features)).agg(F.first("rank"))
+    ranks = materialize(ranks.select(*scope, "feature", "value", "cnt", "rank"), "ranks")
+    on = scope + ["feature", "value"]
+    if ranks.count() <= MOST_SENT:
+        out = df.select(*scope, key, *[F.col(f).cast("double").alias(f) for f in features])
+        for f in features:
+            own = ranks.where(F.col("feature") == f).select(*scope, F.col("value").alias(f), F.col("rank").alias(f"_{f}"))
+            out = out.join(F.broadcast(own), scope + [f])
+        return out.select(*scope, key, *[F.col(f"_{f}").alias(f) for f in features])
+    rows = ranks.groupBy(*scope, "feature").agg(F.sum("cnt").alias("_rows"))
+    frequent = ranks.join(F.broadcast(rows), scope + ["feature"]).where(F.col("cnt") >= FREQUENT * F.col("_rows"))
+    marked = long.join(F.broadcast(frequent.select(*on, "rank")), on, "left")
+    rest = marked.where(F.col("rank").isNull()).drop("rank").join(ranks.select(*on, "rank"), on)
+    every = marked.where(F.col("rank").isNotNull()).unionByName(rest)
+    return every.groupBy(*scope, key).pivot("feature", list(features)).agg(F.first("rank"))
