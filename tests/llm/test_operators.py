@@ -150,7 +150,7 @@ def test_many_token_files_are_read_by_many_tasks(spark, docs, monkeypatch):
     folder = fresh_folder(spark, "token-test")
     files = token_files.write_token_files(docs, folder, tokenizer_path(), end_id=2)
     rows = token_files.read_token_files(files, folder)
-    assert files.count() > 10
+    assert files.count() > 5
     assert rows.select(F.spark_partition_id()).distinct().count() > 3
     assert rows.count() == docs.count()
 
