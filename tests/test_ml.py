@@ -207,6 +207,49 @@ def test_boosting_approaches_group_means(spark, tmp_path):
 
 def test_kmeans_keeps_the_best_restart(spark):
     df, _, labels = small_frame(spark)
-    frame = VectorAssembler(inputCols=list(cl.Z), outputCol="features").transform(df)
-    got = {r.line_no: r.cluster for r in cl.kmeans_labels(frame, 3, restarts=4).collect()}
+    got = {r.line_no: r.cluster for r in cl.kmeans_labels(df, 3, restarts=4).collect()}
     assert len({(labels[i], c) for i, c in got.items()}) == 3
+
+
+def test_kmeans_settles_at_its_own_means(spark):
+    rng = np.random.default_rng(11)
+    pts = rng.normal(size=(300, 9)) + rng.integers(0, 4, (300, 1)) * 2
+    frame = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "line_no bigint, " + ", ".join(f"{z} double" for z in cl.Z))
+    rows, labelled, chosen = cl.kmeans_sweep(frame, 2, 5)
+    found = {r.line_no: r for r in labelled.collect()}
+    last = math.inf
+    for k, inertia, _, is_chosen in rows:
+        own = np.array([found[i][f"k{k}"] for i in range(len(pts))])
+        centres = np.array([pts[own == c].mean(axis=0) for c in range(k)])
+        squares = ((pts[:, None] - centres) ** 2).sum(axis=2)
+        assert (squares.argmin(axis=1) == own).all()
+        assert inertia == pytest.approx(squares.min(axis=1).sum()) and inertia < last
+        last = inertia
+        assert is_chosen == (k == chosen)
+
+
+def test_dbscan_compares_near_blocks_only(spark, monkeypatch):
+    monkeypatch.setattr(cl, "BLOCK_ROWS", 20)
+    pts = np.repeat(np.arange(16) * 50.0, 40)[:, None] + np.random.default_rng(2).random((640, 9)) / 10
+    pts[:100] = 0.0  # more equal points than fit a block
+    frame = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "line_no bigint, " + ", ".join(f"{z} double" for z in cl.Z))
+    blocks, pairs = cl.near_blocks(frame, 1.5, "line_no", cl.Z)
+    n = blocks.select("_block").distinct().count()
+    assert blocks.count() == 640 and n > 30 and pairs.count() < n * n / 4
+    core, comp, _ = brute_dbscan(pts, 1.5, 10)
+    got = {r.line_no: r.cluster for r in cl.dbscan(frame).collect()}
+    assert core.all() and len({(comp[i], got[i]) for i in range(640)}) == len(set(comp)) == len(set(got.values()))
+
+
+def test_mixture_likelihood_reaches_that_of_the_true_one(spark):
+    rng = np.random.default_rng(3)
+    truth = rng.integers(0, 2, 600)
+    pts = rng.normal(size=(600, 2)) * np.where(truth, 0.5, 2)[:, None] + truth[:, None] * 4
+    frame = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "line_no bigint, a double, b double")
+    )
+    labelled, likelihood = cl.gmm_labels(frame, 2)
+    density = sum(0.5 * np.exp(-((pts - m) ** 2).sum(axis=1) / (2 * s * s)) / (2 * np.pi * s * s) for m, s in ((0, 2), (4, 0.5)))
+    assert likelihood > np.log(density).sum() * (1.01 if np.log(density).sum() < 0 else 0.99)
+    own = np.array([r.cluster for r in labelled.orderBy("line_no").collect()])
+    assert max((own == truth).mean(), (own != truth).mean()) > 0.95

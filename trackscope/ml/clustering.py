@@ -1,33 +1,36 @@
 """Clustering of tracks on standardized audio features.
 
-Pairwise measures (silhouette, density neighbourhoods) compare blocks of rows
-with each other, each pair of blocks in a group of its own, so memory stays
-bounded at any number of rows. Only fitted models and scalars reach the
-driver.
+Pairwise measures compare blocks of rows with each other, each pair of blocks
+in a group of its own, so memory stays bounded at any number of rows: all
+blocks for the silhouette, near ones for density neighbourhoods. Only fitted
+models, scalars and the boxes around blocks reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from trackscope.config import FEATURES, SEED
+from trackscope.operators.similar import into_cells
 from trackscope.operators.sampling import random_key, stratified_sample
 from trackscope.session import checkpoint_dir, materialize, ship_package
 
 Z = tuple(f"z_{f}" for f in FEATURES)
 BLOCK_ROWS = 2000  # about, of a block in pairwise comparisons
-RESTARTS = 4
-PARALLEL_FITS = 8
+RESTARTS = 10
+FIT_ROWS = 100_000  # that k-means is fitted on at most
+MIXTURE_RESTARTS = 4
 
 
 def cluster_frame(clean: DataFrame, budget: int | None = 10000, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -48,18 +51,63 @@ def cluster_frame(clean: DataFrame, budget: int | None = 10000, features: Sequen
     return VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(scaled)
 
 
-def fit_kmeans(frame: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, max_iter: int = 300) -> dict[int, tuple]:
-    """For each k, the best of several seeded k-means|| fits by inertia, as (model, inertia); fits run side by side."""
+def _lloyd(x: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[float, np.ndarray]:
+    """Inertia and centres of one k-means fit from k-means++ starts, run until no row changes its cluster."""
+    rng = np.random.default_rng([seed, k])
+    centres = x[rng.integers(len(x))][None]
+    nearest = ((x - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        # Of a few candidates drawn by their squared distance, the one that helps most.
+        total = nearest.sum()
+        drawn = rng.choice(len(x), 2 + int(np.log(k)), p=nearest / total if total > 0 else None)
+        closer = np.minimum(nearest, ((x[drawn, None] - x) ** 2).sum(axis=2))
+        best = closer.sum(axis=1).argmin()
+        centres, nearest = np.append(centres, x[drawn[best]][None], axis=0), closer[best]
+    labels = None
+    for _ in range(max_iter):
+        squares = ((x[:, None] - centres) ** 2).sum(axis=2)
+        new = squares.argmin(axis=1)
+        if labels is not None and (new == labels).all():
+            break
+        labels = new
+        for c in range(k):
+            if (labels == c).any():
+                centres[c] = x[labels == c].mean(axis=0)
+            else:  # an empty cluster starts again at the row farthest from its centre
+                centres[c] = x[squares.min(axis=1).argmax()]
+    return float(((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()), centres
+
+
+def fit_kmeans(frame: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, max_iter: int = 300, z_cols: Sequence[str] = Z) -> dict[int, np.ndarray]:
+    """For each k the centres of the best of several fits, by inertia.
+
+    Each fit is a task of its own and works on up to ``FIT_ROWS`` rows,
+    which every task can hold; a larger frame is sampled for it.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    points = frame.select(*z_cols)
+    share = min(1.0, FIT_ROWS / max(1, frame.count()))
+    if share < 1:
+        points = points.where(F.pmod(F.xxhash64(*z_cols), F.lit(1 << 30)) < int(share * (1 << 30)))
+    data = spark.sparkContext.broadcast(points.toPandas().sort_values(list(z_cols)).to_numpy(float))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for job in (int(i) for batch in batches for i in batch["id"]):
+            k = ks[job // restarts]
+            inertia, centres = _lloyd(data.value, k, SEED + job % restarts, max_iter)
+            yield pd.DataFrame({"k": [k], "inertia": [inertia], "centres": [centres.ravel().tolist()]})
+
+    jobs = len(ks) * restarts
+    fits = spark.range(0, jobs, 1, jobs).mapInPandas(run, "k int, inertia double, centres array<double>").collect()
+    best = {k: min((f for f in fits if f.k == k), key=lambda f: (f.inertia, f.centres)) for k in ks}
+    return {k: np.array(f.centres).reshape(k, -1) for k, f in best.items()}
 
-    def run(job: tuple[int, int]) -> tuple[float, int, int, KMeansModel]:
-        k, r = job
-        model = KMeans(k=k, seed=SEED + r, maxIter=max_iter, tol=1e-4, featuresCol="features").fit(frame)
-        return float(model.summary.trainingCost), r, k, model
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = list(pool.map(run, [(k, r) for k in ks for r in range(restarts)]))
-    best = {k: min((f for f in fits if f[2] == k), key=lambda f: f[:2]) for k in ks}
-    return {k: (model, cost) for k, (cost, _, _, model) in best.items()}
+def nearest_centre(centres: np.ndarray, z_cols: Sequence[str] = Z) -> Column:
+    """A struct of the squared distance to the nearest centre and its number, for each row."""
+    squares = [reduce(Column.__add__, [(F.col(z) - float(c)) * (F.col(z) - float(c)) for z, c in zip(z_cols, centre)]) for centre in centres]
+    return F.array_min(F.array(*[F.struct(s.alias("square"), F.lit(i).alias("cluster")) for i, s in enumerate(squares)]))
 
 
 def _distances(q: np.ndarray, x: np.ndarray, chunk: int = 128) -> np.ndarray:
@@ -67,6 +115,38 @@ def _distances(q: np.ndarray, x: np.ndarray, chunk: int = 128) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros((0, len(x)))
 
 
+def near_blocks(frame: DataFrame, within: float, key: str, z_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_block`` of neighbours, and the ordered pairs of blocks that may hold rows ``within`` a distance.
+
+    Blocks are cells of a tree over the points. A cell with more rows than a
+    block should have, such as many equal ones, is several blocks.
+    """
+    ship_package(frame.sparkSession)
+    n = frame.count()
+    if not n:
+        return frame.withColumn("_block", F.lit(0)), frame.sparkSession.createDataFrame([], "_rows int, _others int")
+    points, _, boxes = into_cells(frame.select(F.col(key).alias("row_id"), F.array(*z_cols).alias("point")), n, BLOCK_ROWS)
+    sizes = {r["cell"]: r["count"] for r in points.groupBy("cell").count().collect()}
+    parts = np.array([-(-sizes[c] // BLOCK_ROWS) for c in boxes.cells.tolist()])
+    first = np.cumsum(parts) - parts
+    pairs = []
+    for i in range(len(parts)):
+        near = np.flatnonzero(boxes.gaps(boxes.low[i][None, None], boxes.high[i][None, None])[0] <= within)
+        pairs += [(int(first[i] + a), int(first[j] + b)) for a in range(parts[i]) for j in near for b in range(parts[j])]
+    cells = frame.sparkSession.createDataFrame(list(zip(boxes.cells.tolist(), first.tolist(), parts.tolist())), "cell int, first int, parts int")
+    block = (F.col("first") + F.pmod(F.xxhash64("row_id"), "parts")).cast("int").alias("_block")
+    blocks = points.join(F.broadcast(cells), "cell").select(F.col("row_id").alias(key), block)
+    return frame.join(blocks, key), frame.sparkSession.createDataFrame(pairs, "_rows int, _others int")
+
+
+def _between_near_blocks(blocks: DataFrame, pairs: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``compare(rows, others)`` for the given pairs of blocks; a task holds two blocks at a time."""
+    rows = blocks.withColumnRenamed("_block", "_rows").join(F.broadcast(pairs), "_rows")
+    others = blocks.select(F.col("_block").alias("_others"), *[F.col(c).alias(c) for c in blocks.columns if c != "_block"]).join(F.broadcast(pairs), "_others")
+    pair = ["_rows", "_others"]
+    return rows.groupBy(*pair).cogroup(others.groupBy(*pair)).applyInPandas(compare, schema)
+
+
 def _between_blocks(frame: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, key: str) -> DataFrame:
     """``compare(rows, others)`` for every ordered pair of blocks, a block with itself included.
 
@@ -125,11 +205,11 @@ def kmeans_sweep(frame: DataFrame, min_k: int = 2, max_k: int = 8, restarts: int
     all candidates come from one distance pass.
     """
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = frame
-    costs = {}
-    for k, (model, cost) in fit_kmeans(frame, range(min_k, max_k + 1), restarts).items():
-        costs[k] = cost
-        labelled = model.setPredictionCol(f"k{k}").transform(labelled)
+    fits = fit_kmeans(frame, range(min_k, max_k + 1), restarts)
+    labelled = frame.withColumns({f"_near{k}": nearest_centre(centres) for k, centres in fits.items()})
+    costs = labelled.agg(*[F.sum(f"_near{k}.square").alias(str(k)) for k in fits]).first()
+    costs = {k: costs[str(k)] for k in fits}
+    labelled = labelled.withColumns({f"k{k}": F.col(f"_near{k}.cluster") for k in fits}).drop(*[f"_near{k}" for k in fits])
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     sil = silhouettes(labelled, [f"k{k}" for k in costs])
     rows = [(k, costs[k], sil[f"k{k}"]) for k in costs]
@@ -145,13 +225,17 @@ def select_k(scores: DataFrame) -> DataFrame:
 
 def kmeans_labels(frame: DataFrame, k: int, restarts: int = RESTARTS) -> DataFrame:
     """The frame with ``cluster`` from the best k-means fit."""
-    model, _ = fit_kmeans(frame, [k], restarts)[k]
-    return model.setPredictionCol("cluster").transform(frame).withColumn("cluster", F.col("cluster").cast("int"))
+    return frame.withColumn("cluster", nearest_centre(fit_kmeans(frame, [k], restarts)[k])["cluster"])
+
+
+def gmm_labels(frame: DataFrame, k: int, max_iter: int = 200, tol: float = 1e-3, restarts: int = MIXTURE_RESTARTS) -> tuple[DataFrame, float]:
+    """Full-covariance Gaussian mixture labels (highest posterior) and the log-likelihood, from the likeliest of several fits."""
 
+    def run(seed: int) -> GaussianMixtureModel:
+        return GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster").fit(frame)
 
-def gmm_labels(frame: DataFrame, k: int, max_iter: int = 200, tol: float = 1e-3) -> tuple[DataFrame, float]:
-    """Full-covariance Gaussian mixture labels (highest posterior) and the log-likelihood."""
-    model = GaussianMixture(k=k, seed=SEED, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster").fit(frame)
+    with ThreadPoolExecutor(restarts) as pool:
+        model = max(pool.map(run, range(SEED, SEED + restarts)), key=lambda m: m.summary.logLikelihood)
     labelled = model.transform(frame).withColumn("cluster", F.col("cluster").cast("int")).drop("probability")
     return labelled, float(model.summary.logLikelihood)
 
@@ -161,8 +245,9 @@ def dbscan(frame: DataFrame, eps: float = 1.5, min_samples: int = 10, key: str =
 
     A point is core with at least ``min_samples`` points (itself included)
     within ``eps``. Clusters are connected components of the core points; a
-    border point joins the lowest-numbered adjacent cluster. Each pair of
-    blocks gives only as many links as connect what is connected in it.
+    border point joins the lowest-numbered adjacent cluster. Only blocks that
+    lie within ``eps`` of each other are compared, and each pair of them
+    gives only as many links as connect what is connected in it.
     """
     z = list(z_cols)
 
@@ -190,10 +275,10 @@ def dbscan(frame: DataFrame, eps: float = 1.5, min_samples: int = 10, key: str =
         src = np.concatenate([rows[key].to_numpy()[ends[:, 0]], ids])
         return pd.DataFrame({"src": src, "dst": np.concatenate([ids[ends[:, 1]], ids[group]])})
 
-    points = frame.select(key, *z)
-    degrees = _between_blocks(points, neighbours, f"{key} bigint, n bigint", key).groupBy(key).agg((F.sum("n") >= min_samples).alias("core"))
+    points, pairs = near_blocks(frame.select(key, *z), eps, key, z)
+    degrees = _between_near_blocks(points, pairs, neighbours, f"{key} bigint, n bigint").groupBy(key).agg((F.sum("n") >= min_samples).alias("core"))
     points = materialize(points.join(degrees, key), "density")
-    edges = materialize(_between_blocks(points, links, "src bigint, dst bigint", key).where("src <> dst").distinct(), "density-links")
+    edges = materialize(_between_near_blocks(points, pairs, links, "src bigint, dst bigint").where("src <> dst").distinct(), "density-links")
     cores = points.where("core").select(F.col(key).alias("id"))
     core_edges_df = edges.join(cores.withColumnRenamed("id", "src"), "src", "left_semi")
     components = connected_components(cores, core_edges_df, max_rounds)
