@@ -1,11 +1,13 @@
-"""Whitened vectors, periodic runs and repeated passages, against plain Python versions of what they do."""
+"""Whitened vectors, periodic runs, repeated passages and the order, storage and mixing of documents, against plain Python."""
 
+import gzip
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from trackscope.llm import repeats, runs, whitening
+from trackscope.llm import mixture, repeats, runs, successors, warc, whitening
 
 # Columns beyond those an operator reads bear names that it uses inside.
 DOCS = "doc_id long, text string, shard string, runs int, bucket int"
@@ -134,3 +136,58 @@ def test_whitening_without_spread_and_with_large_values(spark):
     assert {(r.component, round(abs(r.whitened), 9), r.deviation) for r in flat} == {(1, 1.0, 128**2)}
     huge = rows([[1e12, 0.0], [0.0, 5.0], [3.0, 1.0]])
     assert all(r.deviation is None for r in huge) and max(r.identity_error for r in huge) < 1e-4
+
+
+def test_every_document_meets_the_next(spark):
+    rng = random.Random(9)
+    ids = [rng.randrange(1000) for _ in range(900)] + [10**12, -5]  # far-off ids, and some more than once
+    texts = sorted((i, f"t{k}") for k, i in enumerate(ids))
+    rows = successors.with_next(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    own = {r.text: r.next_text for r in rows if not r.copy}
+    assert own == {text: texts[(k + 1) % len(texts)][1] for k, (_, text) in enumerate(texts)}
+    assert max(Counter(r.range for r in rows).values()) < 600
+    single = successors.with_next(spark.createDataFrame([(3, "a")], "doc_id long, text string")).where("not copy").first()
+    assert single.next_text == "a"
+
+
+def test_archives_skip_payloads_they_are_not_asked_for(spark, tmp_path):
+    rows = [(i, f"http://x/{i}", ("page %d " % i) * (1 if i % 3 else 200_000)) for i in range(40)]
+    warc.register(spark)
+    folder = str(tmp_path / "archive")
+    warc.page_records(spark.createDataFrame(rows, "page_id long, url string, html string")).coalesce(1).write.format("warc").mode("append").save(folder)
+    path = next((tmp_path / "archive").glob("*.warc.gz"))
+    assert gzip.open(path).read().count(b"WARC/1.1") == 40  # any tool can unpack it
+    found = {r.record_id: bytes(r.payload).decode() for r in spark.read.format("warc").load(folder).collect()}
+    assert found == {f"<urn:page:{i}>": text for i, _, text in rows}
+
+    reader = warc.WarcReader(folder, payload=True)
+    reader.wanted = [("warc-record-id", frozenset(["<urn:page:1>"]))]
+    unpacked = []
+    original = warc._Member.read
+    warc._Member.read = lambda self, n: unpacked.append(original(self, n)) or unpacked[-1]
+    try:
+        batches = list(reader.read(reader.partitions()[0]))
+    finally:
+        warc._Member.read = original
+    assert batches[0].to_pylist()[0]["payload"] == b"page 1 "
+    assert sum(map(len, unpacked)) < 40 * 10_000 < sum(len(t) for _, _, t in rows) / 10
+    # The same records without stated lengths are read through.
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    (plain / "a.warc.gz").write_bytes(gzip.compress(gzip.open(path).read()))
+    again = spark.read.format("warc").load(str(plain)).collect()
+    assert {r.record_id: bytes(r.payload).decode() for r in again} == found
+
+
+def test_mix_tells_rows_without_ids_apart(spark):
+    rows = [(None, f"word {i} " + "more " * 8, "ab"[i % 2], 1, 2, 3) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _epochs int, cut int, key int")
+    taken = mixture.take_mix(docs)
+    assert taken.columns == docs.columns
+    assert abs(taken.count() - 1500) <= 2
+    # Weights 3 and 1: the first source is full at twice its size, the other gets what is left.
+    counts = {r.source: r["count"] for r in taken.groupBy("source").count().collect()}
+    assert abs(counts["a"] - 1000) <= 1 and abs(counts["b"] - 500) <= 1
+    thirds = spark.createDataFrame([(i, "w " * 10, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    words = {r.source: r.taken for r in mixture.mix(thirds).groupBy("source").sum("taken").toDF("source", "taken").collect()}
+    assert words == {"a": 6000, "b": 2500, "c": 5000}

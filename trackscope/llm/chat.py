@@ -5,7 +5,9 @@ assistant, ``<<SYS>>text<</SYS>>`` for a system message and ``<<ROLE
 name>>text<</ROLE>>`` for any other role. A turn that the parser does not
 give back as it was, because its text holds one of these control strings, is
 written escaped: a backslash after each control string's first character,
-one more if some are there already. Unescaping takes one off.
+one more if some are there already. Unescaping takes one off. Escaped turns
+are parsed again, and so is every whole conversation: text that doesn't give
+back its turns is an error, never output.
 """
 
 from __future__ import annotations
@@ -74,21 +76,28 @@ def format_conversations(
         F.coalesce(F.col(role_col), F.lit("")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     turns = turns.withColumns({"opening": _opening(F.col("role")), "closing": _closing(F.col("role"))})
-    plain = turns.withColumn("found", parse(F.concat("opening", "text", "closing")))
-    same = (F.size("found") == 1) & F.col("found")[0]["text"].eqNullSafe(F.col("text")) & (F.col("found")[0]["role"] == F.col("role"))
-    written = plain.withColumn("body", F.when(same, F.col("text")).otherwise(escape(F.col("text"))))
+    source = F.array(F.struct("role", "text"))
+
+    def gives_back(body: Column) -> Column:
+        return parse(F.concat("opening", body, "closing")).eqNullSafe(source)
+
+    written = turns.withColumn("body", F.when(gives_back(F.col("text")), F.col("text")).otherwise(escape(F.col("text"))))
     segments = written.withColumn("segment", F.concat("opening", "body", "closing"))
 
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = F.sum(F.length("segment")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("segment")
     placed = segments.select(
-        "conv_id", "segment", F.row_number().over(in_order).alias("at"), (F.col("role") == "assistant").alias("loss"),
+        "conv_id", "role", "text", "segment", F.row_number().over(in_order).alias("at"), (F.col("role") == "assistant").alias("loss"),
         (before + F.length("opening")).alias("start"), F.length("body").cast("long").alias("length"),
     )
-    parts = F.array_sort(F.collect_list(F.struct("at", "segment", "loss", "start", "length")))
+    parts = F.array_sort(F.collect_list(F.struct("at", "segment", "loss", "start", "length", "role", "text")))
     whole = placed.groupBy("conv_id").agg(parts.alias("parts"))
     spans = F.transform(F.filter("parts", lambda p: p["loss"]), lambda p: F.struct(p["start"], p["length"]))
-    return whole.select("conv_id", F.array_join("parts.segment", "").alias("formatted"), spans.alias("loss_spans"))
+    rendered = whole.select("conv_id", "parts", F.array_join("parts.segment", "").alias("formatted"), spans.alias("loss_spans"))
+    turns_of = F.transform("parts", lambda p: F.struct(p["role"], p["text"]))
+    identical = parse(F.col("formatted")) == turns_of
+    failed = F.raise_error(F.concat(F.lit("the formatted text does not give back its turns: conversation "), F.coalesce(F.col("conv_id").cast("string"), F.lit("null"))))
+    return rendered.select("conv_id", F.when(identical, F.col("formatted")).otherwise(failed.cast("string")).alias("formatted"), "loss_spans")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ RANGE_ROWS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _key(id_col: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(20), F.col(id_col)), 1)
+def _key(id_col: str, text_col: str) -> Column:
+    """A random number for each document; rows with the same id are told apart by their texts."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(20), F.col(id_col), F.col(text_col)), 1)
 
 
 def budgets(
@@ -60,7 +61,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     the same rows agree; an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"), _key(id_col).alias("key"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"), _key(id_col, text_col).alias("key"))
     sized = materialize(sized, "sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), "sources")
     most = sources.agg(F.max("n")).first()[0] or 0
@@ -92,13 +93,15 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, whole, with all its columns.
 
-    The document at a source's cut is kept whole. Each source is cut at one
-    key, so the texts themselves are not shuffled.
+    The document at a source's cut is kept whole, and so are rows that equal
+    it in id and text. Each source is cut at one key, so the texts themselves
+    are not shuffled. Columns may have any names.
     """
     taken = mix(docs, id_col, text_col, source_col)
     extra = F.when(F.col("taken") > F.col("epochs") * F.col("size"), F.col("key"))
-    cuts = taken.groupBy("source").agg(F.max("epochs").alias("_epochs"), F.coalesce(F.max(extra), F.lit(-1)).alias("_cut"))
-    cuts = materialize(cuts.withColumnRenamed("source", "_source"), "cuts")
-    times = F.col("_epochs") + F.when(_key(id_col) <= F.col("_cut"), 1).otherwise(0)
-    joined = docs.join(cuts, F.col(source_col).eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(*docs.columns)
+    cuts = taken.groupBy("source").agg(F.max("epochs").alias("epochs"), F.coalesce(F.max(extra), F.lit(-1)).alias("cut"))
+    cuts = materialize(cuts, "cuts")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(source_col).alias("source"), _key(id_col, text_col).alias("key"))
+    times = F.col("epochs") + F.when(F.col("key") <= F.col("cut"), 1).otherwise(0)
+    joined = _join(rows, cuts, ["source"])
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("doc.*")

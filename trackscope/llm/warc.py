@@ -4,17 +4,21 @@
     records.write.format("warc").mode("append").save(folder)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
-A file is one partition, each of its records a gzip member. The reader parses a record's headers first; where a
+A file is one partition, each of its records a gzip member that states its
+compressed length. The reader unpacks a record's headers first; where a
 pushed-down predicate on the type or another header fails, or the option
-``payload`` is ``false``, it steps over the payload by its length. A payload
-that an earlier record holds already is written as a revisit: headers only.
+``payload`` is ``false``, it goes on at the next member and never reads or
+unpacks the payload. Archives from elsewhere, whose members don't state their
+length, are read through. A payload that an earlier record holds already is
+written as a revisit: headers only.
 """
 
 from __future__ import annotations
 
 import datetime
-import gzip
+import struct
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -69,6 +73,35 @@ def _record(row: dict, date: str) -> bytes:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + http + (payload or b"") + b"\r\n\r\n"
 
 
+# A gzip header with one extra field of ours, "SZ": the member's length in eight bytes.
+_GZIP_HEAD = b"\x1f\x8b\x08\x04" + bytes(4) + b"\x04\xff" + struct.pack("<H2sH", 12, b"SZ", 8)
+_HEAD_BYTES = len(_GZIP_HEAD) + 8
+
+
+def _member(record: bytes) -> bytes:
+    """The record as a gzip member that states its own length."""
+    packer = zlib.compressobj(1, zlib.DEFLATED, -15)
+    body = packer.compress(record) + packer.flush()
+    end = struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    return _GZIP_HEAD + struct.pack("<Q", _HEAD_BYTES + len(body) + len(end)) + body + end
+
+
+class _Member:
+    """Reads one member's unpacked bytes, as many as asked for."""
+
+    def __init__(self, file: pa.NativeFile, end: int) -> None:
+        self._file, self._end, self._unpacker = file, end, zlib.decompressobj(-15)
+
+    def read(self, n: int) -> bytes:
+        out = b""
+        while len(out) < n and not self._unpacker.eof:
+            packed = self._unpacker.unconsumed_tail or self._file.read(min(max(n // 4, 2048), self._end - self._file.tell()))
+            if not packed:
+                break
+            out += self._unpacker.decompress(packed, n - len(out))
+        return out
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     paths: list[str]
@@ -90,7 +123,7 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None:
                     paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz")
                     out, size = store.open_output_stream(f"{paths[-1]}.part", compression=None), 0
-                record = gzip.compress(_record(row, self.date), 1)
+                record = _member(_record(row, self.date))
                 out.write(record)
                 size += len(record)
                 if size >= FILE_BYTES:
@@ -138,8 +171,8 @@ class WarcReader(DataSourceReader):
             return
         store, _ = open_store(self.path)
         rows, size = [], 0
-        with store.open_input_stream(partition.value) as raw:  # unpacks by the name
-            for row in self._records(raw):
+        with store.open_input_file(partition.value) as file, store.open_input_stream(partition.value) as raw:  # unpacks by the name
+            for row in self._members(file) if file.read(len(_GZIP_HEAD)) == _GZIP_HEAD else self._records(raw):
                 rows.append(row)
                 size += 500 + len(row["payload"] or b"")
                 if size >= BATCH_BYTES:
@@ -148,8 +181,20 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
-    def _records(self, raw: pa.NativeFile) -> Iterator[dict]:
-        source = _Buffered(raw)
+    def _members(self, file: pa.NativeFile) -> Iterator[dict]:
+        """The records of a file whose members all state their length."""
+        at, size = 0, file.size()
+        while at < size:
+            file.seek(at)
+            head = file.read(_HEAD_BYTES)
+            if head[:-8] != _GZIP_HEAD:
+                raise ValueError(f"no member of this format at byte {at}")
+            at += struct.unpack("<Q", head[-8:])[0]
+            yield from self._records(_Member(file, at), piece=4096, skip=False)
+
+    def _records(self, raw: pa.NativeFile | _Member, piece: int = 1 << 20, skip: bool = True) -> Iterator[dict]:
+        """The records of a stream; without ``skip`` only the first one, and nothing behind what is asked for is read."""
+        source = _Buffered(raw, piece)
         while (line := source.line()) is not None:
             if not line:
                 continue
@@ -168,11 +213,13 @@ class WarcReader(DataSourceReader):
                     "payload_bytes": int(http.get("content-length", length)) if revisit else length,
                     "payload": source.take(length) if self.payload and not revisit else None,
                 }
+            if not skip:
+                return
             source.seek(end)
 
 
 class _Buffered:
-    """Lines and bytes of a file, read in large pieces; steps past a payload without reading all of it."""
+    """Lines and bytes of a stream, read in pieces."""
 
     def __init__(self, raw: pa.NativeFile, piece: int = 1 << 20) -> None:
         self._raw, self._piece, self._held, self._first, self.at = raw, piece, b"", 0, 0
