@@ -19,10 +19,17 @@ from trackscope.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents whose text scores below 0.3."""
+    """Drop the documents whose text scores below 0.3.
+
+    Every row is judged by its own text, so repeated rows and null ids stay
+    or go like any other; null and empty texts are scored as empty ones. An
+    empty table stays empty.
+    """
+    score = "score"
+    while score in docs.columns:
+        score += "_"
     net = quality.fitted(docs, read_table(spark, base_dir, "labels"))
-    scored = quality.add_score(docs, net, name="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).select(*docs.columns)
+    return quality.add_score(docs, net, name=score).where(F.col(score) >= LEAST_QUALITY).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -31,16 +38,21 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     Ids may be null or come more than once, so rows are told apart by keys of
     their own. Null and empty texts are in no class, and all their rows stay.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    classes = near_duplicates.near_duplicates(rows, id_col="_row").where("n_links > 0").withColumnRenamed("doc_id", "_row")
-    linked = materialize(classes.join(rows.select("_row", "doc_id"), "_row"), "linked")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
-    others = linked.join(linked.groupBy("class_id").agg(first.alias("_row")), "_row", "left_anti")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    texts = rows.select("row", F.col("doc.text").alias("text"))
+    classes = near_duplicates.near_duplicates(texts, id_col="row").where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    linked = materialize(classes.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row"), "linked")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
+    others = linked.join(linked.groupBy("class_id").agg(first.alias("row")), "row", "left_anti")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take each source by its weight, repeating documents where a source is too small."""
+    """Take each source by its weight, repeating documents where a source is too small.
+
+    Null texts have no words. They count like any document when a source is
+    taken whole, and a null source is a source of its own.
+    """
     return mixture.take_mix(docs).select(*docs.columns)
 
 
