@@ -32,15 +32,24 @@ from trackscope.session import materialize, ship_package
 MAGIC = b"RPTOKEN1"
 SHARD_TOKENS = 1 << 22
 LEAST_COUNT = 16
-LEAST_GAIN = 1e-3  # rounds go on while each replaces at least this share of the symbols
+LEAST_GAIN = 5e-3  # rounds go on while they replace at least this share of the symbols
 _SLOT_BITS = 20
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Frequent pairs of symbols as codes, the places where one stands, and which of them stands there."""
-    codes = (symbols[:-1].astype(np.uint32) << np.uint32(16)) | symbols[1:]
+def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int, newest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent pairs of symbols as codes, the places where one stands, and which of them stands there.
+
+    Only pairs with a symbol from ``newest`` on are looked at.
+    """
+    if newest:
+        new = symbols >= newest
+        among = np.flatnonzero(new[:-1] | new[1:])
+        codes, ends = (symbols[among].astype(np.uint32) << np.uint32(16)) | symbols[among + 1], last[among]
+    else:
+        among = None
+        codes, ends = (symbols[:-1].astype(np.uint32) << np.uint32(16)) | symbols[1:], last[:-1]
     slots = (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
-    slots[last[:-1]] = 1 << _SLOT_BITS  # a slot of its own for pairs that two documents share
+    slots[ends] = 1 << _SLOT_BITS  # a slot of its own for pairs that two documents share
     counts = np.bincount(slots, minlength=(1 << _SLOT_BITS) + 1)[:-1]
     often = np.flatnonzero(counts >= LEAST_COUNT)
     if len(often) > most:
@@ -54,18 +63,18 @@ def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[n
     pairs = np.zeros(len(often), np.uint32)
     pairs[which] = codes
     same = pairs[which] == codes
-    return pairs, at[same], which[same]
+    at = at[same]
+    return pairs, at if among is None else among[at], which[same]
 
 
 def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, and each id's place among them."""
-    ordered = np.sort(ids)
-    terminals = ordered[np.diff(ordered, prepend=ordered[:1] + np.uint32(1)) != 0]
-    if not len(ids) or terminals[-1] >= 1 << 24:
-        return terminals, np.searchsorted(terminals, ids).astype(np.uint32)
-    places = np.zeros(int(terminals[-1]) + 1, np.uint32)
-    places[terminals] = np.arange(len(terminals))
-    return terminals, places[ids]
+    if not len(ids) or (most := int(ids.max())) >= 1 << 24:
+        terminals, places = np.unique(ids, return_inverse=True)
+        return terminals, places.astype(np.uint32)
+    held = np.zeros(most + 1, bool)
+    held[ids] = True
+    return np.flatnonzero(held).astype(ids.dtype), (np.cumsum(held, dtype=np.uint32) - np.uint32(1))[ids]
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
@@ -77,14 +86,23 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     lengths = np.ones(len(terminals), np.int64)
     # A file of up to 65,536 distinct symbols needs two bytes a symbol.
     room = (1 << 16) - len(terminals)
+    # A round over all pairs leaves few frequent ones, so the next rounds look at pairs with a new symbol,
+    # until these are used up and all pairs get another look.
+    newest, gained = 0, 0
     while len(symbols) > 1 and room > 0:
-        pairs, hits, rule = _frequent_pairs(symbols, last, max(1, room // 3))
-        if not len(hits):
-            break
+        pairs, hits, rule = _frequent_pairs(symbols, last, max(1, room // 3), newest)
+        enough = LEAST_GAIN * len(symbols)
         # Of pairs that overlap in a row, every other one is replaced.
         run = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
         chosen = (hits - np.repeat(hits[run], np.diff(np.append(run, len(hits))))) % 2 == 0
         hits, rule = hits[chosen], rule[chosen]
+        gained += len(hits)
+        if len(hits) < enough:
+            if gained < enough or not newest:
+                break
+            newest, gained = 0, 0
+            continue
+        newest = len(lengths)
         used = np.bincount(rule, minlength=len(pairs)) > 0
         a, b = pairs[used] >> np.uint32(16), pairs[used] & np.uint32(0xFFFF)
         symbols[hits] = (len(lengths) + np.cumsum(used) - 1)[rule]
@@ -96,8 +114,6 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         right.append(b)
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
         room -= len(a)
-        if len(hits) < LEAST_GAIN * len(keep):
-            break
     tokens = np.concatenate([[0], np.cumsum(lengths[symbols])]) if len(symbols) else np.zeros(1, np.int64)
     none = np.zeros(0, np.int64)
     return {
