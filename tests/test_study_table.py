@@ -10,7 +10,7 @@ from trackscope.config import CANONICAL_COLUMNS, FEATURES
 from trackscope.operators import cleaning
 from trackscope.plans import payloads
 from trackscope.plans import sql as plan_sql
-from trackscope.plans.cleaning import cleaning_audit
+from trackscope.plans.cleaning import cleaning_audit, dropped_lines
 from trackscope.plans.tables import catalog, clean, history
 
 
@@ -64,3 +64,27 @@ def test_audit_lists_exactly_the_changed_values(spark, odd_dir):
     found = [tuple(r) for r in cleaning_audit(spark, odd_dir).collect()]
     assert len(found) == len(expected) and set(found) == expected
     assert {r[4] for r in found} == {"imputed", "clipped", "replaced"}
+
+
+def test_every_line_is_clean_or_dropped_for_a_reason(spark, odd_dir):
+    dropped = dropped_lines(spark, odd_dir).collect()
+    kept = {r.line_no for r in clean(spark, odd_dir).select("line_no").collect()}
+    lines = {r.line_no: r for r in history_of_all_years(spark, odd_dir)}
+    assert sorted([r.line_no for r in dropped] + list(kept)) == sorted(lines)
+    assert {r.reason for r in dropped} == {"year", "duplicate", "incomplete"}
+    for r in dropped:
+        line = lines[r.line_no]
+        if r.reason == "duplicate":
+            same = [i for i, o in lines.items() if (o.artists, o.name, o.year) == (line.artists, line.name, line.year)]
+            assert r.kept_line_no == min(same) < r.line_no
+        else:
+            assert r.kept_line_no is None
+            assert (line.year is None or not 1980 <= line.year <= 2025) == (r.reason == "year")
+
+
+def history_of_all_years(spark, folder):
+    """All lines with their delivered artists and name and the year as a number, by another way than the job's."""
+    raw = cleaning.coerce_numeric(catalog(spark, folder), columns=("year",), keep=("line_no",)).dropDuplicates(["line_no"])
+    texts = catalog(spark, folder).select("line_no", cleaning.null_if_missing("artists").alias("artists"), cleaning.null_if_missing("name").alias("name"))
+    whole = F.when(F.col("year") == F.floor("year"), F.col("year")).alias("year")
+    return raw.select("line_no", whole).join(texts.dropDuplicates(["line_no"]), "line_no").collect()

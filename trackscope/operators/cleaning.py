@@ -357,3 +357,26 @@ def cleaning_audit(raw: DataFrame, columns: Sequence[str] = FEATURES + ("duratio
         .where(F.col("clean").isNotNull() & ~number.eqNullSafe(F.col("clean")))
         .withColumn("action", F.when(number.isNull(), F.lit("imputed")).otherwise(F.col("action")))
     )
+
+
+def dropped_lines(raw: DataFrame, year_min: int = YEAR_MIN, year_max: int = YEAR_MAX, recent_start: int = RECENT_START) -> DataFrame:
+    """Every line that the clean table lacks, and why: its ``year``, a ``duplicate`` or ``incomplete``.
+
+    The first reason that applies is given. For a duplicate ``kept_line_no``
+    is the line with the same delivered artists, name and year that came
+    first. Only recent lines can be incomplete, since historical gaps are
+    filled.
+    """
+    key = ["artists", "name", "year"]
+    lines = raw.dropDuplicates(["line_no"]).select(
+        "line_no", "id", null_if_missing("artists").alias("artists"), null_if_missing("name").alias("name"), delivered_year(raw).alias("year"),
+        F.exists(F.array(*[parse_number(c) for c in (*FEATURES, "duration_ms")]), lambda v: v.isNull()).alias("gaps"),
+    )
+    in_range = F.coalesce(F.col("year").between(year_min, year_max), F.lit(False))
+    # Only keys that come more than once are joined, and each is one row.
+    firsts = lines.where(in_range).groupBy(*key).agg(F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    named = firsts.select(F.col("first"), *[F.col(c).alias(f"_{c}") for c in key])
+    joined = lines.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left")
+    duplicate = in_range & (F.col("first") < F.col("line_no"))
+    reason = F.when(~in_range, "year").when(duplicate, "duplicate").when(F.col("gaps") & (F.col("year") >= recent_start), "incomplete")
+    return joined.select("line_no", "id", reason.alias("reason"), F.when(duplicate, F.col("first")).alias("kept_line_no")).where("reason is not null")

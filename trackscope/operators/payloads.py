@@ -326,3 +326,55 @@ def union_batches(batches: Sequence[DataFrame], like: DataFrame | None = None) -
             raise ValueError("no batches and no table to take the columns from")
         return like.limit(0)
     return reduce(DataFrame.unionByName, batches)
+
+
+def recent_quality(candidates: DataFrame, details: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Per search year, the share of candidates that lack popularity, a release date or features.
+
+    ``before`` looks at the candidates' own records, ``after`` at those that
+    hydration gives them; each feature provider is looked at alone.
+    """
+    needs = candidates.groupBy("search_year").agg(F.bool_or(F.col("popularity").isNull()).alias("_needs"))
+    latest = latest_details(details, ("popularity", "album")).select(F.col("id").alias("_did"), F.struct("popularity", "album").alias("_detail"))
+    rows = candidates.join(F.broadcast(needs), "search_year").join(latest, F.col("id") == F.col("_did"), "left")
+    for name, records in (("primary", primary), ("fallback", fallback)):
+        complete = records.dropna(subset=list(FEATURES)).select(F.col("id").alias(f"_{name}"))
+        rows = rows.join(complete, F.col("id") == F.col(f"_{name}"), "left")
+    own = F.struct("popularity", "album")
+    rows = rows.withColumns({"_before": own, "_after": F.when(F.col("_needs") & F.col("_did").isNotNull(), F.col("_detail")).otherwise(own)})
+
+    def share(lacking: Column, name: str) -> Column:
+        return F.avg(lacking.cast("double")).alias(name)
+
+    def no_date(when: str) -> Column:
+        return F.coalesce(F.col(f"{when}.album.release_date"), F.lit("")) == ""
+
+    return rows.groupBy("search_year").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        share(F.col("_before.popularity").isNull(), "no_popularity_before"), share(F.col("_after.popularity").isNull(), "no_popularity_after"),
+        share(no_date("_before"), "no_release_date_before"), share(no_date("_after"), "no_release_date_after"),
+        share(F.col("_primary").isNull(), "no_features_primary"), share(F.col("_fallback").isNull(), "no_features_fallback"),
+    )
+
+
+def provider_agreement(primary: DataFrame, fallback: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature, how the fallback provider's values differ from the primary's on the ids that both know.
+
+    ``shift`` is the mean difference in deviations of the primary's values.
+    """
+    both = primary.alias("p").join(fallback.alias("f"), "id")
+    values = [F.struct(F.lit(c).alias("feature"), F.col(f"p.{c}").cast("double").alias("p"), F.col(f"f.{c}").cast("double").alias("f")) for c in features]
+    long = both.select(F.explode(F.array(*values)).alias("_v")).select("_v.*")
+    known = F.col("p").isNotNull() & F.col("f").isNotNull()
+    p, f = F.when(known, F.col("p")), F.when(known, F.col("f"))
+    found = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("ids"), F.count(p).alias("compared"), F.avg(f - p).alias("mean_difference"), F.avg(F.abs(f - p)).alias("mean_abs_difference"),
+        F.stddev_pop(p).alias("_sp"), F.stddev_pop(f).alias("_sf"), F.covar_pop(p, f).alias("_both"),
+    )
+    every = both.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    none = F.lit(0).cast("long")
+    return every.join(found, "feature", "left").select(
+        "feature", F.coalesce("ids", none).alias("ids"), F.coalesce("compared", none).alias("compared"), "mean_difference", "mean_abs_difference",
+        F.when(F.col("_sp") > 0, F.col("mean_difference") / F.col("_sp")).alias("shift"),
+        F.when((F.col("_sp") > 0) & (F.col("_sf") > 0), F.col("_both") / (F.col("_sp") * F.col("_sf"))).alias("pearson"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, RECENT_START, YEAR_MAX
-from trackscope.operators.periods import add_period
+from trackscope.operators.periods import add_era, add_period
 
 DASHBOARD_FEATURES = ("danceability", "energy", "valence", "acousticness", "tempo", "loudness")
 
@@ -144,9 +144,17 @@ def box_stats(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int
     periods x features, broadcast because the calendar bounds it) and one
     conditional aggregate for the whiskers and outlier counts.
     """
-    ids = ["period_start"]
-    long = feature_values(add_period(df, last_year=last_year), ids, features)
-    keys = ids + ["feature"]
+    return _boxes(feature_values(add_period(df, last_year=last_year), ["period_start"], features), "period_start")
+
+
+def era_box_stats(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Box-plot numbers of each feature before the cutoff year and from it on, as in ``box_stats``."""
+    return _boxes(feature_values(add_era(df), ["era"], features), "era")
+
+
+def _boxes(long: DataFrame, group: str) -> DataFrame:
+    """Box-plot numbers per group and feature from one value a row; there are few groups."""
+    keys = [group, "feature"]
     quart = long.groupBy(*keys).agg(
         F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.avg("value").alias("mean"),
@@ -166,7 +174,7 @@ def box_stats(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int
         )
     )
     return quart.join(whiskers, keys).where(F.col("n") > 0).select(
-        "period_start",
+        group,
         "feature",
         "n",
         F.col("q")[0].alias("q1"),

@@ -37,6 +37,11 @@ def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.box_stats(clean_shared(spark, base_dir))
 
 
+def era_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot numbers per era and feature."""
+    return profile.era_box_stats(clean_shared(spark, base_dir))
+
+
 def density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kernel density grid per period and feature (violin-plot numbers)."""
     return profile.density_grid(clean(spark, base_dir))

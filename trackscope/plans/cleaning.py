@@ -141,3 +141,8 @@ def split_by_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every value of the clean table that was imputed, clipped or replaced, with the text delivered for it."""
     return cleaning.cleaning_audit(catalog(spark, base_dir))
+
+
+def dropped_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export line that the clean table lacks, and why it was dropped."""
+    return cleaning.dropped_lines(catalog(spark, base_dir))

@@ -308,3 +308,15 @@ def track_versions(spark: SparkSession, base_dir: str, output_dir: str | None =
 def similar_tracks(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each recent track the ``k`` tracks of the clean table that sound most alike."""
     return nearest_rows(enrich_features(spark, base_dir), clean(spark, base_dir), k)
+
+
+def recent_track_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search year, what the recent candidates lack before and after hydration and enrichment."""
+    candidates = ops.dedup_candidates_last(_t(spark, base_dir, "track_payloads"), ops.RECORD_COLUMNS)
+    primary, fallback = ops.primary_features(_t(spark, base_dir, "audio_features")), ops.id_from_href(_t(spark, base_dir, "fallback_features"))
+    return ops.recent_quality(candidates, _t(spark, base_dir, "track_details"), primary, fallback)
+
+
+def provider_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the two feature providers agree on the tracks that both know."""
+    return ops.provider_agreement(ops.primary_features(_t(spark, base_dir, "audio_features")), ops.id_from_href(_t(spark, base_dir, "fallback_features")))

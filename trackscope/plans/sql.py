@@ -56,6 +56,8 @@ _ON_RAW = (
     "join_artist_names",
     "to_list_literal",
     "track_versions",
+    "provider_agreement",
+    "recent_track_quality",
 )
 
 
