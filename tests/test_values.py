@@ -92,6 +92,33 @@ def test_correlations_by_scope_with_their_tops_and_drift(tracks, rows):
         assert by_period[pair, "global"] == pytest.approx(found["global", a, b].pearson)
 
 
+def test_breaks_and_spread(tracks, rows):
+    breaks = {(r.feature, r.cut_year): r for r in trend.era_breaks(tracks.withColumn("tempo", F.lit(3.3))).collect()}
+    years = np.array([r[1] for r in rows])
+    for f in ("energy", "loudness", FEATURES[2]):
+        v = column(rows, f)
+        shares = {}
+        for cut in range(1991, 2010):
+            one, other = v[years < cut], v[years >= cut]
+            shares[cut] = len(one) * len(other) / len(v) * (one.mean() - other.mean()) ** 2 / ((v - v.mean()) ** 2).sum()
+            got = breaks[f, cut]
+            assert (got.before_mean, got.after_mean, got.explained) == pytest.approx((one.mean(), other.mean(), shares[cut]), abs=1e-12)
+        assert [c for c in sorted(shares, key=lambda c: -shares[c])] == [c for c in sorted(shares, key=lambda c: breaks[f, c]["rank"])]
+    assert {(breaks["tempo", c].explained, breaks["tempo", c]["rank"]) for c in range(1991, 2010)} == {(None, None)}
+
+    x = np.stack([column(rows, f) for f in FEATURES], axis=1)
+    x = x / x.std(axis=0)
+    found = {r.period_start: r for r in profile.profile_spread(tracks).collect()}
+    first = None
+    for p in (1990, 1995, 2000, 2005):
+        own = x[years // 5 * 5 == p]
+        distance = np.sqrt(((own - own.mean(axis=0)) ** 2).sum(axis=1))
+        first = first or distance.mean()
+        got = found[p]
+        assert (got.tracks, got.mean_distance, got.median_distance) == (60, pytest.approx(distance.mean()), pytest.approx(np.median(distance)))
+        assert got.change_pct == pytest.approx((distance.mean() - first) / first * 100, abs=1e-9)
+
+
 def test_density_grid(tracks, rows):
     found = [r for r in profile.density_grid(tracks, ["energy"], points=7).collect() if r.period_start == 1995]
     v = column(rows, "energy", lambda r: r[1] // 5 * 5 == 1995)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,6 +188,26 @@ def _boxes(long: DataFrame, group: str) -> DataFrame:
     )
 
 
+def profile_spread(df: DataFrame, features: Sequence[str] = FEATURES, last_year: int = YEAR_MAX) -> DataFrame:
+    """How far tracks lie from the typical track of their period, over all features at once.
+
+    Features are scaled by their deviation over all rows, so their units
+    don't matter; the typical track has the period's means. ``change_pct``
+    compares a period's mean distance with the earliest one's.
+    """
+    tracks = add_period(df, last_year=last_year)
+    ids = ["period_start", "period_label"]
+    scales = tracks.agg(*[F.when(F.min(f) < F.max(f), F.stddev_pop(f)).otherwise(1.0).alias(f"{f}__std") for f in features])
+    # One row, and one row per period: safe to broadcast.
+    centres = tracks.groupBy(*ids).agg(*[F.avg(f).alias(f"{f}__mean") for f in features]).crossJoin(F.broadcast(scales))
+    squares = [F.pow((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__std"), 2) for f in features]
+    distances = tracks.join(F.broadcast(centres), ids).select(*ids, F.sqrt(reduce(Column.__add__, squares)).alias("distance"))
+    spread = distances.groupBy(*ids).agg(F.count(F.lit(1)).alias("tracks"), F.avg("distance").alias("mean_distance"), F.median("distance").alias("median_distance"))
+    first = F.first("mean_distance").over(Window.orderBy("period_start"))
+    change = F.when(first == 0, F.lit(0.0)).otherwise((F.col("mean_distance") - first) / first * 100)
+    return spread.withColumn("change_pct", change)
+
+
 def density_grid(
     df: DataFrame,
     features: Sequence[str] = FEATURES,

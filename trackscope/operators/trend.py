@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, SIGNIFICANCE
@@ -145,3 +145,33 @@ def monotone_trend(yearly: DataFrame, digits: int = 9) -> DataFrame:
     return years.join(ties, "feature", "left").join(pairs, "feature", "left").select(
         "feature", n.cast("int").alias("years"), s.alias("s"), z.alias("z"), p.alias("p_value"), "slope", direction.alias("trend_direction")
     )
+
+
+def era_breaks(df: DataFrame, features: Sequence[str] = FEATURES, year: str = "year") -> DataFrame:
+    """For each feature and year taken as a cut, the means before it and from it on, and the share of variance between them.
+
+    ``rank`` orders a feature's cuts by that share, so the first one divides
+    the feature best. A constant feature has no share and no rank. Rows are
+    added up by year first; the rest works on a row per feature and year.
+    """
+    stats = df.groupBy(year).agg(*[c for f in features for c in (F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__mean"), F.var_pop(f).alias(f"{f}__var"), F.min(f).alias(f"{f}__low"), F.max(f).alias(f"{f}__high"))])
+    yearly = unpivot_wide(stats, [year], features, ["n", "mean", "var", "low", "high"]).where("n > 0")
+    whole, earlier = Window.partitionBy("feature"), Window.partitionBy("feature").orderBy(year).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum(F.col("n") * F.col("mean"))
+    middle = yearly.withColumns({"_all": F.sum("n").over(whole), "_mean": total.over(whole) / F.sum("n").over(whole)})
+    # Sums about the overall mean, so that large means don't drown small differences.
+    above = F.col("n") * (F.col("mean") - F.col("_mean"))
+    parts = middle.withColumns(
+        {
+            "_varies": F.min("low").over(whole) < F.max("high").over(whole), "_n1": F.sum("n").over(earlier), "_s1": F.sum(above).over(earlier),
+            "_squares": F.sum(F.col("n") * F.col("var") + above * (F.col("mean") - F.col("_mean"))).over(whole),
+        }
+    ).where("_n1 > 0")
+    n1, n2 = F.col("_n1"), F.col("_all") - F.col("_n1")
+    before, after = F.col("_s1") / n1, -F.col("_s1") / n2
+    share = F.when(F.col("_varies"), n1 * n2 / F.col("_all") * (before - after) * (before - after) / F.col("_squares"))
+    cuts = parts.select(
+        "feature", F.col(year).alias("cut_year"), (F.col("_mean") + before).alias("before_mean"), (F.col("_mean") + after).alias("after_mean"), F.when(share.isNotNull(), F.least(share, F.lit(1.0))).alias("explained")
+    )
+    order = Window.partitionBy("feature").orderBy(F.desc_nulls_last(F.round("explained", 12)), "cut_year")
+    return cuts.withColumn("rank", F.when(F.col("explained").isNotNull(), F.row_number().over(order)).cast("int"))

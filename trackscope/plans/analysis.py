@@ -114,3 +114,8 @@ def genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_drift_by_artist(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the sound of each artist's tracks moves across periods, compared with the whole catalogue."""
     return artists.feature_drift(clean_shared(spark, base_dir))
+
+
+def profile_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether tracks grow more alike, all features taken together."""
+    return profile.profile_spread(clean_shared(spark, base_dir))

@@ -238,3 +238,8 @@ def csv_sink(spark: SparkSession, base_dir: str, output_dir: str | None = None)
 def monotone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each feature rises or falls over the years, without assuming a straight line."""
     return trend.monotone_trend(profile.yearly_means(clean(spark, base_dir), FEATURES))
+
+
+def era_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each year divides each feature into a before and an after."""
+    return trend.era_breaks(clean(spark, base_dir))
