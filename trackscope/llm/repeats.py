@@ -228,10 +228,12 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[begins], np.diff(begins, append=len(starts))
 
 
-def _common_grams(spark_shards: DataFrame, folder: str) -> np.ndarray:
-    """Sorted grams of at least one in a hundred documents, as seen in a sample of at most 3,200.
+def _common_grams(shards: DataFrame, folder: str) -> np.ndarray:
+    """Sorted grams that are common in a sample of at most 3,200 documents.
 
-    There are at most a hundred times as many as a document has bytes on average.
+    At least 20 documents hold each, and one in a hundred of those in the
+    shards where it was seen. So there are at most 160 times as many as a
+    document has bytes on average, at any size of the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +245,7 @@ def _common_grams(spark_shards: DataFrame, folder: str) -> np.ndarray:
             often = counts > max(1, COMMON_SHARE * len(spans) / 4)
             yield pa.RecordBatch.from_pydict({"gram": values[often].view(np.int64), "n": counts[often].astype(np.int64), "docs": np.full(often.sum(), len(spans))})
 
-    sample = spark_shards.select("shard").orderBy("shard").limit(COMMON_SHARDS).repartition(COMMON_SHARDS, "shard")
+    sample = shards.select("shard").orderBy("shard").limit(COMMON_SHARDS).repartition(COMMON_SHARDS, "shard")
     seen = sample.mapInArrow(count, "gram long, n long, docs long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     rows = seen.where((F.col("n") >= F.col("docs") * COMMON_SHARE) & (F.col("n") >= 20)).select("gram").toPandas()
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
