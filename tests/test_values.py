@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from trackscope.config import AUDIO_COLUMNS, FEATURES, MODEL_FEATURES
