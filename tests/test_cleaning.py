@@ -18,3 +18,8 @@ def test_clean_tracks_matches_sql(spark, which, request):
     got = [tuple(r) for r in df.collect()]
     want = duck(base).execute(f"SELECT {', '.join(cols)} FROM ({clean_sql()})").fetchall()
     assert_same_rows(got, want, cols, key=["line_no"])
+
+
+def test_reading_the_clean_table_again_does_not_repeat_its_medians(spark, tiny_dir):
+    plan = cleaning.clean_tracks(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
