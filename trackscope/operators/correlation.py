@@ -1,11 +1,10 @@
 """Pearson and Spearman correlation matrices, globally and per period.
 
-All pairs of a scope come from one wide, partially combined aggregate of
-co-moments, mirrored into a long (scope, feature_1, feature_2) table: on
-complete rows a covariance per pair and a variance per feature, with
-pairwise deletion ``regr_sxx``/``regr_syy``/``regr_sxy`` (which skip rows
-where either value is null). A constant side gives null instead of a
-division error.
+On complete rows all pairs of a scope come from one wide, partially combined
+aggregate, a covariance per pair and a variance per feature, mirrored into a
+long (scope, feature_1, feature_2) table. With pairwise deletion the pairs are
+groups, and ``regr_sxx``/``regr_syy``/``regr_sxy`` skip rows where either value
+is null. A constant side gives null instead of a division error.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, TRACKED_PAIRS
@@ -21,35 +20,19 @@ from trackscope.operators.periods import add_period
 from trackscope.operators.ranks import rank_columns
 
 
-def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str] = (), listwise: bool = False) -> DataFrame:
-    """One row per scope and ordered feature pair with the Pearson correlation.
+def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """One row per scope and ordered feature pair with the Pearson correlation; the rows must be complete.
 
-    By default each pair uses the rows where both values exist (pairwise
-    deletion, three co-moments per pair). With ``listwise`` the rows are
-    complete, so one covariance per pair and one variance per feature
-    suffice. A constant side gives null.
+    A constant side gives null.
     """
     scope = list(scope)
     pairs = list(combinations(range(len(features)), 2))
     aggs = [F.var_pop(a).alias(f"var_{i}") for i, a in enumerate(features)]
-    for i, j in pairs:
-        a, b = features[i], features[j]
-        if listwise:
-            aggs.append(F.covar_pop(F.col(a), F.col(b)).alias(f"sxy_{i}_{j}"))
-        else:
-            aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
-            ]
+    aggs += [F.covar_pop(F.col(features[i]), F.col(features[j])).alias(f"sxy_{i}_{j}") for i, j in pairs]
     wide = df.groupBy(*scope).agg(*aggs) if scope else df.agg(*aggs)
     structs = []
     for i, j in pairs:
-        if listwise:
-            den = F.col(f"var_{i}") * F.col(f"var_{j}")
-        else:
-            den = F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}")
-        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / F.sqrt(den))))
+        r = _ratio(F.col(f"sxy_{i}_{j}"), F.col(f"var_{i}") * F.col(f"var_{j}"))
         for a, b in ((features[i], features[j]), (features[j], features[i])):
             structs.append(F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"), r.alias("correlation")))
     for i, a in enumerate(features):
@@ -58,25 +41,46 @@ def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str
     return wide.select(*scope, F.explode(F.array(*structs)).alias("_u")).select(*scope, "_u.*")
 
 
+def _ratio(covariance: Column, variances: Column) -> Column:
+    """The correlation from a covariance and the product of both variances; null if one of them is 0."""
+    return F.when(variances > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), covariance / F.sqrt(variances))))
+
+
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return df.dropna(subset=list(features))
 
 
 def pearson_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Global Pearson matrix on rows complete in all features (listwise deletion)."""
-    return correlation_long(complete_rows(df, features), features, listwise=True)
+    return correlation_long(complete_rows(df, features), features)
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str] = FEATURES, key: str = "line_no") -> DataFrame:
     """Global Spearman matrix: Pearson of average ranks of the complete rows."""
     complete = complete_rows(df, features).withColumn("_scope", F.lit("global"))
     ranked = rank_columns(complete, ["_scope"], key, features)
-    return correlation_long(ranked, features, listwise=True)
+    return correlation_long(ranked, features)
 
 
 def pairwise_pearson(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson per pair over the rows where both values exist."""
-    return correlation_long(df.select(*[F.col(f).cast("double").alias(f) for f in features]), features)
+    """Pearson per ordered feature pair over the rows where both values exist; a constant side gives null.
+
+    Each pair's values are rows of their own, so that three short aggregates
+    serve all pairs: one for each pair side by side would be too much code
+    for Spark to run fast.
+    """
+    rows = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_all"))
+    first = rows.select("_all", F.posexplode("_all").alias("_i", "_a"))
+    # From the feature itself on, so that each pair comes once.
+    pairs = first.select("_i", "_a", F.posexplode(F.slice("_all", F.col("_i") + 1, len(features))).alias("_gap", "_b"))
+    sums = pairs.groupBy("_i", "_gap").agg(
+        F.regr_sxy("_b", "_a").alias("_sxy"), F.regr_sxx("_b", "_a").alias("_sxx"), F.regr_syy("_b", "_a").alias("_syy")
+    )
+    own = (F.col("_gap") == 0) & (F.col("_sxx") > 0)
+    found = sums.select("_i", "_gap", F.when(own, F.lit(1.0)).otherwise(_ratio(F.col("_sxy"), F.col("_sxx") * F.col("_syy"))).alias("correlation"))
+    named = [(a, b, min(i, j), abs(i - j)) for i, a in enumerate(features) for j, b in enumerate(features)]
+    names = df.sparkSession.createDataFrame(named, "feature_1 string, feature_2 string, _i int, _gap int")
+    return names.join(F.broadcast(found), ["_i", "_gap"], "left").select("feature_1", "feature_2", "correlation")
 
 
 def qualifying_periods(df: DataFrame, features: Sequence[str] = FEATURES, min_years: int = 5, min_complete: int = 10) -> DataFrame:
@@ -115,7 +119,7 @@ def scoped_rows(
 
 
 def _pearson(scoped: DataFrame, features: Sequence[str]) -> DataFrame:
-    pearson = correlation_long(scoped, features, ["scope"], listwise=True).withColumnRenamed("correlation", "pearson")
+    pearson = correlation_long(scoped, features, ["scope"]).withColumnRenamed("correlation", "pearson")
     starts = scoped.groupBy("scope").agg(F.min("period_start").alias("period_start"))
     return pearson.join(F.broadcast(starts), "scope")
 
@@ -129,7 +133,7 @@ def scoped_correlations(df: DataFrame, features: Sequence[str] = FEATURES, key:
     """Pearson and Spearman per scope, ranks computed on each scope's rows; ``scopes`` as in ``scoped_rows``."""
     scoped = scoped_rows(df, features, key, **scopes)
     ranked = rank_columns(scoped, ["scope"], key, features)
-    spearman = correlation_long(ranked, features, ["scope"], listwise=True).withColumnRenamed("correlation", "spearman")
+    spearman = correlation_long(ranked, features, ["scope"]).withColumnRenamed("correlation", "spearman")
     return _pearson(scoped, features).join(spearman, ["scope", "feature_1", "feature_2"])
 
 
