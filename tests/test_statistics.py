@@ -163,3 +163,12 @@ def test_ranks_of_a_column_that_is_half_zeros(spark, monkeypatch, most_sent):
         for k, value in enumerate(values):
             own = [r[2 + k] for r in rows if r[1] == scope]
             assert got[line][k] == sum(v < value for v in own) + (own.count(value) + 1) / 2
+
+
+def test_correlations_need_one_covariance_a_feature_not_one_a_pair(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2.0, 4.0, 7.0), ("a", 2.0, 4.0, 3.0, 7.0), ("a", 3.0, 6.0, 2.0, 7.0)], "scope string, w double, x double, y double, z double")
+    out = correlation.correlation_long(rows, ["w", "x", "y", "z"], ["scope"])
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("covar_pop(") == 4
+    got = {(r["feature_1"], r["feature_2"]): r["correlation"] for r in out.collect()}
+    assert len(got) == 16 and got["w", "x"] == pytest.approx(1.0) and got["y", "x"] == pytest.approx(-1.0)
+    assert got["w", "w"] == 1.0 and got["z", "z"] is None and got["z", "w"] is None

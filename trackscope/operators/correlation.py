@@ -1,7 +1,7 @@
 """Pearson and Spearman correlation matrices, globally and per period.
 
-On complete rows all pairs of a scope come from one wide, partially combined
-aggregate, a covariance per pair and a variance per feature, mirrored into a
+On complete rows all pairs of a scope come from one partially combined
+aggregate for each feature, its covariances with all of them, mirrored into a
 long (scope, feature_1, feature_2) table. With pairwise deletion the pairs are
 groups, and ``regr_sxx``/``regr_syy``/``regr_sxy`` skip rows where either value
 is null. A constant side gives null instead of a division error.
@@ -23,13 +23,22 @@ from trackscope.operators.ranks import rank_columns
 def correlation_long(df: DataFrame, features: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """One row per scope and ordered feature pair with the Pearson correlation; the rows must be complete.
 
-    A constant side gives null.
+    A constant side gives null. Each feature's values are rows of their own
+    beside all features, so that one short aggregate serves every pair: one
+    for each pair side by side would be too much code for Spark to run fast.
     """
     scope = list(scope)
+    numbers = [F.col(f).cast("double").alias(f"_{j}") for j, f in enumerate(features)]
+    rows = df.select(*scope, *numbers).select("*", F.posexplode(F.array(*[f"_{j}" for j in range(len(features))])).alias("_row", "_value"))
+    sums = rows.groupBy(*scope, "_row").agg(*[F.covar_pop("_value", f"_{j}").alias(f"_{j}") for j in range(len(features))])
     pairs = list(combinations(range(len(features)), 2))
-    aggs = [F.var_pop(a).alias(f"var_{i}") for i, a in enumerate(features)]
-    aggs += [F.covar_pop(F.col(features[i]), F.col(features[j])).alias(f"sxy_{i}_{j}") for i, j in pairs]
-    wide = df.groupBy(*scope).agg(*aggs) if scope else df.agg(*aggs)
+
+    def covariance(i: int, j: int) -> Column:
+        return F.max(F.when(F.col("_row") == i, F.col(f"_{j}")))
+
+    aggs = [covariance(i, i).alias(f"var_{i}") for i in range(len(features))]
+    aggs += [covariance(i, j).alias(f"sxy_{i}_{j}") for i, j in pairs]
+    wide = sums.groupBy(*scope).agg(*aggs)
     structs = []
     for i, j in pairs:
         r = _ratio(F.col(f"sxy_{i}_{j}"), F.col(f"var_{i}") * F.col(f"var_{j}"))
