@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from trackscope.functions.dates import release_year, year_from_prefix
-from trackscope.functions.text import id_from_href, join_names, normalize_list_string, parse_number, to_list_literal
+from trackscope.functions.text import id_from_href, join_names, normalize_list_string, parse_integral_year, parse_number, to_list_literal
 from trackscope.operators.cleaning import clip_ranges
 from trackscope.operators.periods import add_period
 
@@ -78,3 +78,17 @@ def test_list_escapes(spark):
     values = [r"['a\nb', 'caf\u00e9']", r"""["it's \x41", 'say "hi"']""", r"['\'\'', 'c:\\']", r"['\d\'']"]
     got = [r[0] for r in one_col(spark, values).orderBy("i").select(normalize_list_string("v")).collect()]
     assert got == ["a\nb, café", 'it\'s A, say "hi"', "'', c:\\", "\\d'"]
+
+
+def test_texts_of_number_signs_are_read_only_if_they_are_numbers(spark):
+    values = ["1e3", "+.5", "-7.", "1e", "-", ".", "1-2", "1e-2e", "12d", "0x1p3", " 4 ", "99999999999", None]
+    rows = one_col(spark, values).orderBy("i").select(parse_number("v").alias("number"), parse_integral_year("v").alias("year")).collect()
+    none = [None] * 4
+    assert [r.number for r in rows] == [1000.0, 0.5, -7.0, *none, None, None, None, 4.0, 99999999999.0, None]
+    assert [r.year for r in rows] == [1000, None, -7, *none, None, None, None, 4, None, None]
+
+
+def test_a_list_of_one_plain_name_is_that_name(spark):
+    values = ["['A']", "['A'] ", "['']", "['A\\'s']", "['A', 'B']", "['A' 'B']", "['A']\n", "['Ä 😀 ]']"]
+    got = [r[0] for r in one_col(spark, values).orderBy("i").select(normalize_list_string("v")).collect()]
+    assert got == ["A", "A", "", "A's", "A, B", "A' 'B", "A", "Ä 😀 ]"]
