@@ -14,6 +14,7 @@ from trackscope.ml import regression as reg
 from trackscope.ml.shap import Tree, explain, tree_shap
 from trackscope.ml.trees import grow
 from trackscope.operators.sampling import stratified_sample
+from trackscope.plans import modelling
 
 
 @pytest.mark.parametrize("years,expected", [(46, (30, 7, 9)), (30, (20, 4, 6)), (7, (5, 1, 1)), (3, (1, 1, 1))])
@@ -253,3 +254,12 @@ def test_mixture_likelihood_reaches_that_of_the_true_one(spark):
     assert likelihood > np.log(density).sum() * (1.01 if np.log(density).sum() < 0 else 0.99)
     own = np.array([r.cluster for r in labelled.orderBy("line_no").collect()])
     assert max((own == truth).mean(), (own != truth).mean()) > 0.95
+
+
+def test_the_saved_model_scores_the_table_that_it_was_trained_on(spark, tiny_dir, monkeypatch):
+    built = []
+    clean = modelling.clean
+    monkeypatch.setattr(modelling, "clean", lambda *a, **kw: built.append(a) or clean(*a, **kw))
+    monkeypatch.setattr(modelling.reg, "MODEL_NAMES", ("linear_regression",))
+    assert modelling.model_sink(spark, tiny_dir).count() > 0
+    assert len(built) == 1
