@@ -263,3 +263,9 @@ def test_the_saved_model_scores_the_table_that_it_was_trained_on(spark, tiny_dir
     monkeypatch.setattr(modelling.reg, "MODEL_NAMES", ("linear_regression",))
     assert modelling.model_sink(spark, tiny_dir).count() > 0
     assert len(built) == 1
+
+
+def test_models_keep_only_the_columns_that_they_read(spark, tiny_dir):
+    frame, _, rows = modelling._fit_scored(modelling.split_frame(spark, tiny_dir), ["linear_regression"])
+    assert set(frame.columns) == {"line_no", "split", "popularity", *reg.MODEL_FEATURES}
+    assert {r[1] for r in rows} == {"validation", "test"}
