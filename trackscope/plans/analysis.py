@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.operators import artists, profile, sampling
 from trackscope.operators.payloads import latest_by_id
-from trackscope.plans.tables import catalog, clean, clean_shared
+from trackscope.plans.tables import SOUND_COLUMNS, catalog, clean, clean_shared
 from trackscope.sources import files
 from trackscope.sources.tables import read_table
 
@@ -34,12 +34,12 @@ def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers per period and feature."""
-    return profile.box_stats(clean_shared(spark, base_dir))
+    return profile.box_stats(clean_shared(spark, base_dir, SOUND_COLUMNS))
 
 
 def era_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers per era and feature."""
-    return profile.era_box_stats(clean_shared(spark, base_dir))
+    return profile.era_box_stats(clean_shared(spark, base_dir, SOUND_COLUMNS))
 
 
 def density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ def feature_drift_by_artist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether tracks grow more alike, all features taken together."""
-    return profile.profile_spread(clean_shared(spark, base_dir))
+    return profile.profile_spread(clean_shared(spark, base_dir, SOUND_COLUMNS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackscope.config import FEATURES, MODEL_FEATURES
 from trackscope.operators import correlation, hypothesis, profile, trend
-from trackscope.plans.tables import clean, clean_shared
+from trackscope.plans.tables import SOUND_COLUMNS, clean, clean_shared
 from trackscope.session import materialize
 from trackscope.sources import files
 
@@ -97,7 +97,7 @@ def levene_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardization_analysis(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Are tracks growing more uniform? Levene test and first-to-last variance change per feature."""
-    table = clean_shared(spark, base_dir)
+    table = clean_shared(spark, base_dir, SOUND_COLUMNS)
     dispersion = profile.period_dispersion(table)
     lev = hypothesis.levene_by_period(table)
     change = trend.variance_change(dispersion).select(
@@ -123,7 +123,7 @@ def pearson_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global Spearman matrix of the nine features on complete rows."""
-    return correlation.spearman_matrix(clean_shared(spark, base_dir))
+    return correlation.spearman_matrix(clean_shared(spark, base_dir, SOUND_COLUMNS))
 
 
 def pairwise_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def pairwise_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson and Spearman per qualifying five-year period."""
-    scoped = correlation.scoped_correlations(clean_shared(spark, base_dir), include_global=False)
+    scoped = correlation.scoped_correlations(clean_shared(spark, base_dir, SOUND_COLUMNS), include_global=False)
     return scoped.select(F.col("scope").alias("period_label"), "feature_1", "feature_2", "pearson", "spearman")
 
 
@@ -143,7 +143,7 @@ def correlation_analysis(spark: SparkSession, base_dir: str, output_dir: str | N
     With ``output_dir``: the global matrices as CSV with row labels, the top
     pairs and the drift of the tracked pairs.
     """
-    scoped = correlation.scoped_correlations(clean_shared(spark, base_dir))
+    scoped = correlation.scoped_correlations(clean_shared(spark, base_dir, SOUND_COLUMNS))
     out = scoped.select("scope", "feature_1", "feature_2", "pearson", "spearman")
     if output_dir is None:
         return out
@@ -165,12 +165,12 @@ def top_correlations(spark: SparkSession, base_dir: str, n: int = 15) -> DataFra
 
 def correlation_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson of the tracked pairs globally and per qualifying period."""
-    return correlation.correlation_by_period(correlation.scoped_pearson(clean_shared(spark, base_dir)))
+    return correlation.correlation_by_period(correlation.scoped_pearson(clean_shared(spark, base_dir, SOUND_COLUMNS)))
 
 
 def correlation_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-to-last period change of the tracked pairs' correlation."""
-    return correlation.correlation_drift(correlation.scoped_pearson(clean_shared(spark, base_dir)))
+    return correlation.correlation_drift(correlation.scoped_pearson(clean_shared(spark, base_dir, SOUND_COLUMNS)))
 
 
 def era_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def t_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mann_whitney(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mann-Whitney U test per feature between the eras."""
-    return trend.all_features(hypothesis.mann_whitney(clean_shared(spark, base_dir)), FEATURES)
+    return trend.all_features(hypothesis.mann_whitney(clean_shared(spark, base_dir, SOUND_COLUMNS)), FEATURES)
 
 
 def cohens_d(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,12 +195,12 @@ def cohens_d(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shapiro-Wilk check per feature and era on equal-size samples."""
-    return hypothesis.normality_test(clean_shared(spark, base_dir))
+    return hypothesis.normality_test(clean_shared(spark, base_dir, SOUND_COLUMNS))
 
 
 def compare_eras(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """All before/after-2010 results per feature; optionally written with the findings summary."""
-    out = hypothesis.compare_eras(clean_shared(spark, base_dir))
+    out = hypothesis.compare_eras(clean_shared(spark, base_dir, SOUND_COLUMNS))
     if output_dir is None:
         return out
     written = files.write_table(out, output_dir, "era_tests")
@@ -211,7 +211,7 @@ def compare_eras(spark: SparkSession, base_dir: str, output_dir: str | None = No
 
 def significant_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Era comparison split into significant and other features, ordered by effect."""
-    return hypothesis.significant_findings(hypothesis.compare_eras(clean_shared(spark, base_dir)))
+    return hypothesis.significant_findings(hypothesis.compare_eras(clean_shared(spark, base_dir, SOUND_COLUMNS)))
 
 
 def levene_test(spark: SparkSession, base_dir: str) -> DataFrame:
