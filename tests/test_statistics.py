@@ -165,6 +165,16 @@ def test_ranks_of_a_column_that_is_half_zeros(spark, monkeypatch, most_sent):
             assert got[line][k] == sum(v < value for v in own) + (own.count(value) + 1) / 2
 
 
+def test_features_with_many_values_are_ranked_without_parting_the_rows(spark, monkeypatch):
+    from trackscope.operators import ranks
+
+    monkeypatch.setattr(ranks, "MOST_SENT", 10)
+    # Two rows have each key, so that rows put together again by their key would be lost.
+    rows = spark.createDataFrame([(i // 2, "a", float(i % 4), float(i)) for i in range(40)], "line_no long, scope string, few double, many double")
+    found = ranks.rank_columns(rows, ["scope"], "line_no", ["many", "few"]).collect()
+    assert sorted((r.many, r.line_no, r.few) for r in found) == [(i + 1.0, i // 2, 10.0 * (i % 4) + 5.5) for i in range(40)]
+
+
 def test_correlations_need_one_covariance_a_feature_not_one_a_pair(spark):
     rows = spark.createDataFrame([("a", 1.0, 2.0, 4.0, 7.0), ("a", 2.0, 4.0, 3.0, 7.0), ("a", 3.0, 6.0, 2.0, 7.0)], "scope string, w double, x double, y double, z double")
     out = correlation.correlation_long(rows, ["w", "x", "y", "z"], ["scope"])
