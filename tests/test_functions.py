@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from trackscope.functions.dates import release_year, year_from_prefix
-from trackscope.functions.text import id_from_href, join_names, normalize_list_string, parse_integral_year, parse_number, to_list_literal
+from trackscope.functions.text import id_from_href, join_names, normalize_list_string, parse_integral_year, parse_number, parse_numbers, to_list_literal
 from trackscope.operators.cleaning import clip_ranges
 from trackscope.operators.periods import add_period
 
@@ -24,6 +24,15 @@ def test_parse_number(spark):
     assert got == [1.5, 1999.0, None, None, None, None, -3.0, 0.5, 1000.0, None, None, None]
 
 
+def test_numbers_of_a_row_are_read_as_each_of_them_alone(spark):
+    # Odd texts made up for the test: a comma, a suffix and white space beside plain numbers.
+    rows = [("1", "2.5"), ("1,5", "3"), ("1,", "2"), ("1d", "4"), (" 7 ", "-1e3"), (None, "5"), ("", "NaN"), ("0x1p3", ".5"), (None, None)]
+    read = spark.createDataFrame(rows, "a string, b string").select(parse_numbers(["a", "b"]).alias("all"), parse_number("a").alias("a"), parse_number("b").alias("b"))
+    got = read.collect()
+    assert [tuple(r["all"]) for r in got] == [(r.a, r.b) for r in got]
+    assert (got[0].a, got[1].a, got[3].a, got[4].a, got[7].a) == (1.0, None, None, 7.0, None)
+
+
 def test_year_from_prefix(spark):
     got = [r[0] for r in one_col(spark, ["2021-03-05", "2021", "abcd", None, "202"]).orderBy("i").select(year_from_prefix("v")).collect()]
     assert got == [2021, 2021, 0, 0, 0]
