@@ -172,6 +172,22 @@ def test_grown_trees_equal_brute_force(depth, min_rows, mean):
         assert tree.predict(x)[list(want)] == pytest.approx(list(want.values()))
 
 
+def test_rows_reach_the_leaves_that_a_walk_node_by_node_finds():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 3))
+    tree = grow(x, rng.normal(size=500), np.argsort(x, axis=0, kind="stable").T, np.ones(500))
+    rows = np.vstack([rng.normal(size=(200, 3)), [[np.inf] * 3, [-np.inf] * 3, [np.nan] * 3]])
+
+    def walk(row):
+        node = 0
+        while tree.left[node] >= 0:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.number[node])
+        return tree.number[node]
+
+    for table in (rows, np.asfortranarray(rows), rows[:0]):
+        assert tree.predict(table).tolist() == [walk(r) for r in table]
+
+
 def test_forest_learns_and_loads_from_its_folder(spark, tmp_path):
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b), float(10 * (a > 0.5) + b + rng.normal() / 10)) for i, (a, b) in enumerate(rng.random((400, 2)))]
